@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenoforge.operators import cohort, curate, occurrence, report
+from phenoforge.operators import audit, cohort, curate, occurrence, report
+from phenoforge.operators.concepts import hierarchy
 from phenoforge.plans.workload import Workload
 from phenoforge.schemas import CONDITION, PROCEDURE
 
@@ -213,3 +214,83 @@ def status_changes_since_cut(spark: SparkSession, location: str, cut=None) -> Da
 def top_conditions_per_ancestry(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
     w = _w(spark, location)
     return report.top_conditions_per_ancestry(w.curated_conditions, w.base, w.raw.concept, k)
+
+
+# Audits and usage ----------------------------------------------------------------------------------
+
+def event_domain_audit(spark: SparkSession, location: str) -> DataFrame:
+    w = _w(spark, location)
+    return audit.event_domain_audit(w.current, w.raw.concept)
+
+
+def events_before_birth(spark: SparkSession, location: str) -> DataFrame:
+    w = _w(spark, location)
+    return audit.events_before_birth(w.curated, w.raw.cb_search_person)
+
+
+def orphan_events(spark: SparkSession, location: str) -> DataFrame:
+    w = _w(spark, location)
+    return audit.orphan_events(w.current, w.raw.cb_search_person)
+
+
+def duplicate_event_rows(spark: SparkSession, location: str) -> DataFrame:
+    w = _w(spark, location)
+    return audit.duplicate_event_rows(w.raw.condition_occurrence, w.raw.procedure_occurrence)
+
+
+def icd_code_ambiguity(spark: SparkSession, location: str) -> DataFrame:
+    return audit.icd_code_ambiguity(_w(spark, location).crosswalk)
+
+
+def stale_icd_mappings(spark: SparkSession, location: str) -> DataFrame:
+    w = _w(spark, location)
+    return audit.stale_icd_mappings(w.crosswalk_with_reason, w.current_conditions_with_source)
+
+
+def source_code_concordance(spark: SparkSession, location: str) -> DataFrame:
+    w = _w(spark, location)
+    return audit.source_code_concordance(w.current_conditions_with_source, w.crosswalk, w.raw.concept)
+
+
+def concept_usage_counts(spark: SparkSession, location: str) -> DataFrame:
+    w = _w(spark, location)
+    return audit.concept_usage_counts(w.current, w.raw.concept)
+
+
+def approx_distinct_persons_per_concept(spark: SparkSession, location: str) -> DataFrame:
+    return audit.approx_distinct_persons_per_concept(_w(spark, location).current)
+
+
+def events_per_year(spark: SparkSession, location: str) -> DataFrame:
+    w = _w(spark, location)
+    return audit.events_per_year(w.current, w.raw.concept)
+
+
+def ehr_record_span_per_person(spark: SparkSession, location: str) -> DataFrame:
+    w = _w(spark, location)
+    return audit.ehr_record_span_per_person(w.curated, w.raw.cb_search_person)
+
+
+def hierarchy_fanout(spark: SparkSession, location: str) -> DataFrame:
+    w = _w(spark, location)
+    return audit.hierarchy_fanout(w.curated, hierarchy(w.condition_descendants, w.procedure_descendants))
+
+
+def concept_search_by_name(spark: SparkSession, location: str, phrase: str = "neoplasm") -> DataFrame:
+    w = _w(spark, location)
+    return audit.concept_search_by_name(w.raw.concept, w.raw.concept_ancestor, phrase)
+
+
+def concept_set_sizes(spark: SparkSession, location: str) -> DataFrame:
+    w = _w(spark, location)
+    return audit.concept_set_sizes(w.seeds, w.concept_sets, w.curated)
+
+
+def unmapped_icd_codes(spark: SparkSession, location: str) -> DataFrame:
+    w = _w(spark, location)
+    return audit.unmapped_icd_codes(w.definitions, w.icd_matches, w.raw.concept)
+
+
+def definition_concept_audit(spark: SparkSession, location: str) -> DataFrame:
+    w = _w(spark, location)
+    return audit.definition_concept_audit(w.definitions, w.raw.concept)

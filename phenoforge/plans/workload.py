@@ -34,6 +34,13 @@ class Workload:
     def current_procedures(self) -> DataFrame:
         return curate.current_events(self.raw.procedure_occurrence, PROCEDURE)
 
+    @cached_property
+    def current_conditions_with_source(self) -> DataFrame:
+        """Current condition records carrying the typed source code and its ICD concept."""
+        return curate.current_events(
+            self.raw.condition_occurrence, CONDITION, extra=["condition_source_value", "condition_source_concept_id"]
+        )
+
     @cached_property
     def current(self) -> DataFrame:
         """Current records of both tables, any concept."""
@@ -64,6 +71,10 @@ class Workload:
     def crosswalk(self) -> DataFrame:
         return curate.icd_crosswalk(self.raw.concept, self.raw.concept_relationship)
 
+    @cached_property
+    def crosswalk_with_reason(self) -> DataFrame:
+        return curate.icd_crosswalk(self.raw.concept, self.raw.concept_relationship, keep_reason=True)
+
     @cached_property
     def ancestry(self) -> DataFrame:
         return curate.read_ancestry(self.raw.ancestry_preds)
