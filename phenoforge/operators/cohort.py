@@ -136,7 +136,7 @@ def classify(
 
     key_of = keyed.select("phenotype_id", "def_key")
     sets_keyed, _ = sized_lookup(
-        sets.join(F.broadcast(key_of), "phenotype_id").select("def_key", "role", "domain", "concept_id"),
+        sets.join(sized_lookup(key_of, max_broadcast_rows)[0], "phenotype_id").select("def_key", "role", "domain", "concept_id"),
         max_broadcast_rows,
     )
     carry = [c for c in defs.columns if c not in TYPED_COLUMNS and c != "ordinal"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from phenoforge.operators.cohort import Classification
 from phenoforge.operators.curate import dated
 from phenoforge.schemas import MASK_BELOW, MASK_TEXT
+from phenoforge.session import sized_lookup
 
 
 def ancestry_counts(status: DataFrame) -> DataFrame:
@@ -176,8 +177,9 @@ def case_overlap(cases: DataFrame, blocks: int | None = None) -> DataFrame:
     )
     shared = pairs.groupBy("phenotype_a", "phenotype_b").agg(F.sum("n_both").alias("n_both"))
     sizes = cases.groupBy("phenotype_id").agg(F.count(F.lit(1)).alias("n"))
-    sa = F.broadcast(sizes.select(F.col("phenotype_id").alias("phenotype_a"), F.col("n").alias("n_a")))
-    sb = F.broadcast(sizes.select(F.col("phenotype_id").alias("phenotype_b"), F.col("n").alias("n_b")))
+    sizes, _ = sized_lookup(sizes)
+    sa = sizes.select(F.col("phenotype_id").alias("phenotype_a"), F.col("n").alias("n_a"))
+    sb = sizes.select(F.col("phenotype_id").alias("phenotype_b"), F.col("n").alias("n_b"))
     out = shared.join(sa, "phenotype_a").join(sb, "phenotype_b")
     return out.select(
         "phenotype_a",

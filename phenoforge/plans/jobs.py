@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from phenoforge.operators import audit, cohort, curate, occurrence, report
 from phenoforge.operators.concepts import hierarchy
+from phenoforge.operators import definitions as defops
+from phenoforge.plans import evaluate as evaluation
+from phenoforge.plans import sheets
+from phenoforge.plans import snapshot as snapshots
 from phenoforge.plans.workload import Workload
+from phenoforge.session import scratch_path
 from phenoforge.schemas import CONDITION, PROCEDURE
 
 
@@ -294,3 +299,55 @@ def unmapped_icd_codes(spark: SparkSession, location: str) -> DataFrame:
 def definition_concept_audit(spark: SparkSession, location: str) -> DataFrame:
     w = _w(spark, location)
     return audit.definition_concept_audit(w.definitions, w.raw.concept)
+
+
+# Definition sheets --------------------------------------------------------------------------------
+
+def normalize_definitions(spark: SparkSession, location: str) -> DataFrame:
+    return defops.normalize_definitions(_w(spark, location).raw.phenotype_sheet)
+
+
+def validate_definitions(spark: SparkSession, location: str) -> DataFrame:
+    return defops.validate_definitions(_w(spark, location).raw.phenotype_sheet)
+
+
+def convert_definition_sheets(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Writes one JSON-lines file per passing sheet under ``out_dir`` (a fresh folder below the
+    checkpoint root when not given) and returns the per-sheet report."""
+    out_dir = out_dir or scratch_path(spark, "definitions")
+    return sheets.convert_definition_sheets(_w(spark, location).raw.phenotype_sheet, out_dir)
+
+
+def evaluate_sheet_definitions(spark: SparkSession, location: str) -> DataFrame:
+    w = _w(spark, location)
+    return sheets.evaluate_sheet_definitions(w, w.raw.phenotype_sheet)
+
+
+# Snapshot and evaluation ------------------------------------------------------------------------------
+
+def build_snapshot(
+    spark: SparkSession,
+    location: str,
+    out_dir: str | None = None,
+    created_at_utc: str = "1970-01-01T00:00:00Z",
+    google_project: str = "",
+    workspace_cdr: str = "",
+    ancestry_source: str = "ancestry_preds",
+) -> DataFrame:
+    """Curate ``location`` into a snapshot under ``out_dir`` (a fresh folder below the checkpoint
+    root when not given); returns the row count of every written table."""
+    out_dir = out_dir or scratch_path(spark, "snapshot")
+    raw = _w(spark, location).raw
+    return snapshots.build_snapshot(
+        spark, raw, out_dir, created_at_utc, google_project, workspace_cdr, ancestry_source
+    )
+
+
+def evaluate_phenotypes(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Build the snapshot, classify every definition over it, write the matrix and masked counts
+    under ``out_dir``, and return the long status table."""
+    out_dir = (out_dir or scratch_path(spark, "evaluation")).rstrip("/")
+    w = _w(spark, location)
+    snapshots.build_snapshot(spark, w.raw, f"{out_dir}/snapshot", "1970-01-01T00:00:00Z", export=False)
+    snap = snapshots.open_snapshot(spark, f"{out_dir}/snapshot")
+    return evaluation.evaluate_phenotypes(spark, snap, w.definitions, f"{out_dir}/results")
