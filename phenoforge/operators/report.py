@@ -212,13 +212,6 @@ def gwas_covariates(c: Classification) -> DataFrame:
     )
 
 
-def median_load_time(events: DataFrame):
-    """Approximate median ``etl_load_time`` of an event table (one scalar)."""
-    micros = F.unix_micros(F.col("etl_load_time").cast("timestamp"))
-    row = events.agg(F.percentile_approx(micros, 0.5).alias("m")).collect()[0]
-    return pd.Timestamp(int(row["m"]), unit="us").to_pydatetime()
-
-
 def top_conditions_per_ancestry(curated_conditions: DataFrame, base: DataFrame, concept: DataFrame, k: int = 10) -> DataFrame:
     """Per ancestry, the ``k`` standard conditions recorded for the most eligible persons.
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenoforge.operators import audit, cohort, curate, occurrence, report
+from phenoforge.operators import audit, cohort, curate, estimates, hierarchy as hier, occurrence, report
 from phenoforge.operators.concepts import hierarchy
 from phenoforge.operators import definitions as defops
 from phenoforge.plans import evaluate as evaluation
-from phenoforge.plans import sheets
+from phenoforge.plans import refresh, sheets
 from phenoforge.plans import snapshot as snapshots
 from phenoforge.plans.workload import Workload
 from phenoforge.session import scratch_path
@@ -191,10 +191,10 @@ def status_changes_since_cut(spark: SparkSession, location: str, cut=None) -> Da
     """
     w = _w(spark, location)
     if cut is None:
-        cut = report.median_load_time(w.raw.condition_occurrence)
+        cut = load_time_quantiles(w.raw.condition_occurrence, [0.5])[0]
     before_raw = {
         domain: curate.keep_standard(
-            curate.current_events(raw.where(F.col("etl_load_time") < F.lit(cut).cast("timestamp_ntz")), domain),
+            curate.current_events(raw.where(F.col("etl_load_time") < F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz")), domain),
             w.raw.concept,
             domain,
         )
@@ -351,3 +351,53 @@ def evaluate_phenotypes(spark: SparkSession, location: str, out_dir: str | None
     snapshots.build_snapshot(spark, w.raw, f"{out_dir}/snapshot", "1970-01-01T00:00:00Z", export=False)
     snap = snapshots.open_snapshot(spark, f"{out_dir}/snapshot")
     return evaluation.evaluate_phenotypes(spark, snap, w.definitions, f"{out_dir}/results")
+
+
+# Hierarchy, estimates and imputation ------------------------------------------------------------------
+
+def concept_closure_from_relationships(spark: SparkSession, location: str) -> DataFrame:
+    return hier.concept_closure_from_relationships(_w(spark, location).raw.concept_relationship)
+
+
+def hierarchy_closure_check(spark: SparkSession, location: str) -> DataFrame:
+    raw = _w(spark, location).raw
+    rebuilt = hier.concept_closure_from_relationships(raw.concept_relationship)
+    return hier.hierarchy_closure_check(rebuilt, raw.concept_ancestor)
+
+
+def approx_case_age_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return estimates.approx_case_age_quantiles(cohort.phenotype_cases(_w(spark, location).classification))
+
+
+def approx_top_concepts(spark: SparkSession, location: str, share: float = 0.01) -> DataFrame:
+    return estimates.frequent_concepts(_w(spark, location).current_conditions, share)
+
+
+def impute_missing_ancestry(spark: SparkSession, location: str) -> DataFrame:
+    return estimates.impute_missing_ancestry(_w(spark, location).raw.ancestry_preds)
+
+
+# Incremental refresh --------------------------------------------------------------------------------
+
+def load_time_quantiles(events: DataFrame, probabilities: list[float]) -> list:
+    """Approximate load-time quantiles of an event table (a handful of scalars)."""
+    micros = F.unix_micros(F.col("etl_load_time").cast("timestamp"))
+    q = events.agg(F.percentile_approx(micros, probabilities).alias("q"))
+    back = q.select(F.transform("q", lambda m: F.timestamp_micros(m).cast("timestamp_ntz")).alias("t"))
+    return list(back.collect()[0]["t"])
+
+
+def refresh_snapshot_incremental(
+    spark: SparkSession, location: str, root: str | None = None, cut=None, batch_bounds: list | None = None
+) -> DataFrame:
+    """Build the curated event state from rows loaded before ``cut`` and merge later rows in
+    batches (by default: cut at the median load time, then three batches of similar size)."""
+    w = _w(spark, location)
+    root = root or scratch_path(spark, "refresh")
+    if cut is None or batch_bounds is None:
+        q = load_time_quantiles(w.raw.condition_occurrence, [0.5, 0.7, 0.85])
+        cut = cut or q[0]
+        batch_bounds = batch_bounds if batch_bounds is not None else [q[1], q[2], None]
+    return refresh.refresh_incremental(
+        spark, root, w.raw.condition_occurrence, w.raw.procedure_occurrence, w.raw.concept, cut, batch_bounds
+    )
