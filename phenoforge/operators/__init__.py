@@ -3,6 +3,14 @@
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_FOLDERS = [_HERE, _HERE.parent / "streaming"]
+
+
+def _sql_file(name: str) -> Path:
+    for folder in _FOLDERS:
+        if (folder / f"{name}.sql").exists():
+            return folder / f"{name}.sql"
+    raise KeyError(name)
 
 
 def reference_sql(name: str) -> str:
@@ -11,8 +19,8 @@ def reference_sql(name: str) -> str:
     The text is the shared curated-views prelude followed by the query's own file; it runs in
     engines that read the raw tables as views under their own names.
     """
-    return (_HERE / "phenotype_views.sql").read_text() + "\n" + (_HERE / f"{name}.sql").read_text()
+    return (_HERE / "phenotype_views.sql").read_text() + "\n" + _sql_file(name).read_text()
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "phenotype_views")
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql") if p.stem != "phenotype_views")

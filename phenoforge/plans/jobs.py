@@ -17,7 +17,8 @@ from phenoforge.plans import evaluate as evaluation
 from phenoforge.plans import refresh, sheets
 from phenoforge.plans import snapshot as snapshots
 from phenoforge.plans.workload import Workload
-from phenoforge.session import scratch_path
+from phenoforge.session import scratch_path, sized_lookup
+from phenoforge.streaming import feeds
 from phenoforge.schemas import CONDITION, PROCEDURE
 
 
@@ -401,3 +402,85 @@ def refresh_snapshot_incremental(
     return refresh.refresh_incremental(
         spark, root, w.raw.condition_occurrence, w.raw.procedure_occurrence, w.raw.concept, cut, batch_bounds
     )
+
+
+# Streaming ---------------------------------------------------------------------------------------------
+
+def _feed(spark: SparkSession, location: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
+    return feeds.read_feed(spark, f"{location.rstrip('/')}/{table}.parquet", table, max_files_per_trigger)
+
+
+def stream_curate_conditions(
+    spark: SparkSession, location: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream the condition feed of ``location`` into a curated table below ``root`` until the
+    feed is drained, then return the table."""
+    root = root or scratch_path(spark, "stream-conditions")
+    raw = _w(spark, location).raw
+    feeds.start_curate(
+        spark, _feed(spark, location, "condition_occurrence", max_files_per_trigger), raw.concept, CONDITION, root
+    ).awaitTermination()
+    return feeds.curated_table(spark, root, CONDITION)
+
+
+def stream_curate_procedures(
+    spark: SparkSession, location: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Procedure counterpart of :func:`stream_curate_conditions`."""
+    root = root or scratch_path(spark, "stream-procedures")
+    raw = _w(spark, location).raw
+    feeds.start_curate(
+        spark, _feed(spark, location, "procedure_occurrence", max_files_per_trigger), raw.concept, PROCEDURE, root
+    ).awaitTermination()
+    return feeds.curated_table(spark, root, PROCEDURE)
+
+
+def stream_daily_load_counts(
+    spark: SparkSession, location: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Rows and distinct records per domain and load day, counted while both feeds stream in."""
+    root = root or scratch_path(spark, "stream-daily")
+    feeds.start_daily_load_counts(
+        spark,
+        _feed(spark, location, "condition_occurrence", max_files_per_trigger),
+        _feed(spark, location, "procedure_occurrence", max_files_per_trigger),
+        root,
+    ).awaitTermination()
+    return feeds.daily_load_counts(spark, root)
+
+
+def stream_late_event_quarantine(
+    spark: SparkSession,
+    location: str,
+    root: str | None = None,
+    days: int = feeds.LATE_AFTER_DAYS,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Rows loaded more than ``days`` after their event date, quarantined while both feeds stream in."""
+    root = root or scratch_path(spark, "stream-quarantine")
+    feeds.start_late_event_quarantine(
+        _feed(spark, location, "condition_occurrence", max_files_per_trigger),
+        _feed(spark, location, "procedure_occurrence", max_files_per_trigger),
+        root,
+        days,
+    ).awaitTermination()
+    return feeds.quarantined_rows(spark, root)
+
+
+def stream_case_candidate_counts(
+    spark: SparkSession, location: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Per definition, eligible persons with a dated current case record, kept while both feeds
+    stream in (definitions, vocabulary and persons are static)."""
+    root = root or scratch_path(spark, "stream-cases")
+    w = _w(spark, location)
+    keys, _ = sized_lookup(feeds.case_keys(w.concept_sets, w.raw.concept))
+    feeds.start_case_candidate_counts(
+        spark,
+        _feed(spark, location, "condition_occurrence", max_files_per_trigger),
+        _feed(spark, location, "procedure_occurrence", max_files_per_trigger),
+        keys,
+        w.base,
+        root,
+    ).awaitTermination()
+    return feeds.case_candidate_counts(spark, root, w.definitions)
