@@ -155,7 +155,8 @@ def _pair_counts(pdf: pd.DataFrame, chunk: int = 4096) -> pd.DataFrame:
         m = np.zeros((chunk, d), dtype=np.float32)
         m[prow[lo:hi] - starts[i], codes[lo:hi]] = 1.0
         total += np.rint(m.T @ m).astype(np.int64)
-    a, b = np.nonzero(np.triu(total, k=1))
+    # The diagonal holds each definition's case count within the block.
+    a, b = np.nonzero(np.triu(total))
     return pd.DataFrame({"phenotype_a": ids[a], "phenotype_b": ids[b], "n_both": total[a, b]})
 
 
@@ -164,8 +165,9 @@ def case_overlap(cases: DataFrame, blocks: int | None = None) -> DataFrame:
 
     Persons are hashed into blocks; within a block the person x definition incidence matrix is
     multiplied by its transpose in numpy (a few thousand persons at a time), giving at most one
-    row per definition pair per block. The pair counts are then summed across blocks. No pair of
-    rows is ever emitted per person, and a block's memory is bounded by the chunk size.
+    row per definition pair per block. The pair counts are then summed across blocks; the
+    diagonal of the same sums gives each definition's case count, so the cases are computed once.
+    No pair of rows is ever emitted per person, and a block's memory is bounded by the chunk size.
     """
     spark = cases.sparkSession
     blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -175,17 +177,18 @@ def case_overlap(cases: DataFrame, blocks: int | None = None) -> DataFrame:
     pairs = keyed.groupBy("block").applyInPandas(
         lambda pdf: _pair_counts(pdf), schema="phenotype_a string, phenotype_b string, n_both long"
     )
-    shared = pairs.groupBy("phenotype_a", "phenotype_b").agg(F.sum("n_both").alias("n_both"))
-    sizes = cases.groupBy("phenotype_id").agg(F.count(F.lit(1)).alias("n"))
-    sizes, _ = sized_lookup(sizes)
-    sa = sizes.select(F.col("phenotype_id").alias("phenotype_a"), F.col("n").alias("n_a"))
-    sb = sizes.select(F.col("phenotype_id").alias("phenotype_b"), F.col("n").alias("n_b"))
+    # At most D x D rows; kept so the three uses below share one evaluation of the cases.
+    summed, _ = sized_lookup(pairs.groupBy("phenotype_a", "phenotype_b").agg(F.sum("n_both").alias("n_both")))
+    diagonal = summed.where(F.col("phenotype_a") == F.col("phenotype_b"))
+    sa = diagonal.select("phenotype_a", F.col("n_both").alias("n_a"))
+    sb = diagonal.select(F.col("phenotype_a").alias("phenotype_b"), F.col("n_both").alias("n_b"))
+    shared = summed.where(F.col("phenotype_a") < F.col("phenotype_b"))
     out = shared.join(sa, "phenotype_a").join(sb, "phenotype_b")
     return out.select(
         "phenotype_a",
         "phenotype_b",
-        "n_a",
-        "n_b",
+        F.col("n_a").cast("bigint").alias("n_a"),
+        F.col("n_b").cast("bigint").alias("n_b"),
         F.col("n_both").cast("bigint").alias("n_both"),
         (F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))).alias("jaccard"),
     )
