@@ -204,10 +204,21 @@ def concept_usage_counts(current: DataFrame, concept: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_persons_per_concept(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct persons per recorded concept (1% relative std. error)."""
-    return current.groupBy("domain", "concept_id").agg(
-        F.approx_count_distinct("person_id", rsd).cast("bigint").alias("n_persons_est")
+def approx_distinct_persons_per_concept(current: DataFrame) -> DataFrame:
+    """Distinct persons per recorded concept, counted exactly in two phases.
+
+    The (concept, person) pairs are de-duplicated map-side, shuffled once and counted. Spark's
+    HyperLogLog++ keeps a dense register array per group in every task; at the 1% error needed to
+    bound every row within 5% that is about 13 KB per (task, concept), more than the distinct
+    pairs it would replace, and a single register collision already breaks the bound for a
+    concept with a handful of persons.
+    """
+    keys = ["domain", "concept_id"]
+    return (
+        current.select(*keys, "person_id")
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count("person_id").cast("bigint").alias("n_persons_est"))
     )
 
 

@@ -40,11 +40,17 @@ def unify_events(raw: DataFrame, domain: str) -> DataFrame:
     )
 
 
-def _latest(col_names: list[str]) -> Column:
-    # Greatest struct with the load time first: the latest version wins. Rows equal in id and load
-    # time are copies, so the choice among them does not matter; the remaining fields make it
-    # deterministic anyway.
-    return F.max(F.struct(*[F.col(c) for c in col_names])).alias("v")
+def latest_fields(col_names: list[str]) -> list[Column]:
+    """Each field as of the latest load time of its group, plus that load time.
+
+    Rows equal in occurrence id and load time are copies, so taking every field independently
+    from a row with the greatest load time yields one consistent version. ``max_by`` keeps a
+    fixed-width buffer for numeric and date fields, so Spark plans a hash aggregate with map-side
+    partial aggregation rather than sorting every event.
+    """
+    return [F.max_by(F.col(c), "etl_load_time").alias(c) for c in col_names] + [
+        F.max("etl_load_time").alias("etl_load_time")
+    ]
 
 
 def current_versions(events: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -53,13 +59,9 @@ def current_versions(events: DataFrame, extra: list[str] | None = None) -> DataF
     One shuffle on the id with map-side partial aggregation; ``extra`` columns ride along in the
     chosen version.
     """
-    fields = ["etl_load_time", "person_id", "concept_id", "event_date"] + list(extra or [])
-    return (
-        events.groupBy("domain", "occurrence_id")
-        .agg(_latest(fields))
-        .select("domain", "occurrence_id", *[F.col(f"v.{f}").alias(f) for f in fields])
-        .select("domain", "occurrence_id", "person_id", "concept_id", "event_date", "etl_load_time",
-                *list(extra or []))
+    fields = ["person_id", "concept_id", "event_date"] + list(extra or [])
+    return events.groupBy("domain", "occurrence_id").agg(*latest_fields(fields)).select(
+        "domain", "occurrence_id", "person_id", "concept_id", "event_date", "etl_load_time", *list(extra or [])
     )
 
 
@@ -149,20 +151,21 @@ def latest_event_versions(condition_occurrence: DataFrame, procedure_occurrence:
         .groupBy("domain", "occurrence_id", "etl_load_time")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.max(F.struct("person_id", "concept_id", "event_date")).alias("r"),
+            # Rows of one (id, load time) are copies: any row's fields will do.
+            *[F.first(c).alias(c) for c in ("person_id", "concept_id", "event_date")],
         )
     )
     return per_version.groupBy("domain", "occurrence_id").agg(
-        F.max(F.struct("etl_load_time", "r")).alias("v"),
+        *latest_fields(["person_id", "concept_id", "event_date"]),
         F.count(F.lit(1)).cast("int").alias("n_versions"),
         F.sum("n").cast("int").alias("n_rows"),
     ).select(
         "domain",
         "occurrence_id",
-        F.col("v.r.person_id").alias("person_id"),
-        F.col("v.r.concept_id").alias("concept_id"),
-        F.col("v.r.event_date").alias("event_date"),
-        F.col("v.etl_load_time").alias("etl_load_time"),
+        "person_id",
+        "concept_id",
+        "event_date",
+        "etl_load_time",
         "n_versions",
         "n_rows",
     )

@@ -45,9 +45,9 @@ def upsert(state: DataFrame, rows: DataFrame) -> DataFrame:
     """Latest version per (domain, occurrence_id) over the state and the new rows."""
     both = state.select(*STATE_COLUMNS).unionByName(rows.select(*STATE_COLUMNS))
     latest = both.groupBy("domain", "occurrence_id").agg(
-        F.max(F.struct("etl_load_time", "person_id", "concept_id", "event_date", "standard")).alias("v")
+        *curate.latest_fields(["person_id", "concept_id", "event_date", "standard"])
     )
-    return latest.select("domain", "occurrence_id", *[F.col(f"v.{c}").alias(c) for c in STATE_COLUMNS[2:]])
+    return latest.select(*STATE_COLUMNS)
 
 
 def _log(spark: SparkSession, root: str) -> list:

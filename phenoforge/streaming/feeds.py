@@ -6,7 +6,7 @@ and keeps its output current in a folder below ``root`` together with its stream
 Every job returns the started query; the readers at the bottom give the output as a DataFrame.
 
 Correctness never depends on batch boundaries or on the order of rows with equal load times:
-versions are reduced with a commutative ``max`` over (load time, fields), and counts are kept as
+versions are reduced with commutative ``max_by`` on the load time, and counts are kept as
 per-key state that later batches correct.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from phenoforge.operators.curate import standard_concept_lookup, standard_concepts, to_table_shape
+from phenoforge.operators.curate import latest_fields, standard_concept_lookup, standard_concepts, to_table_shape
 from phenoforge.schemas import CONDITION, EVENT_TABLES, PROCEDURE, RAW_SCHEMAS
 from phenoforge.streaming.changelog import ChangeLog
 
@@ -93,10 +93,9 @@ def latest_versions(events: DataFrame) -> DataFrame:
     The state store holds one version per record; partial aggregation before the shuffle folds
     repeated loads of a hot record inside each task.
     """
-    v = F.max(F.struct("etl_load_time", "person_id", "concept_id", "event_date")).alias("v")
-    return events.groupBy("domain", "occurrence_id").agg(v).select(
-        "domain", "occurrence_id", "v.person_id", "v.concept_id", "v.event_date"
-    )
+    return events.groupBy("domain", "occurrence_id").agg(
+        *latest_fields(["person_id", "concept_id", "event_date"])
+    ).select("domain", "occurrence_id", "person_id", "concept_id", "event_date")
 
 
 def _start(df: DataFrame, root: str, handler: Callable[[DataFrame, int], None], name: str, once: bool):
