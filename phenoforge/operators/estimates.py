@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phenoforge.operators.curate import read_ancestry
@@ -27,17 +30,20 @@ def frequent_concepts(current_conditions: DataFrame, share: float = 0.01) -> Dat
     """Condition concepts holding at least ``share`` of all current condition records.
 
     Counts per concept are exact: the grouped count is combined map-side, so the shuffle carries
-    one row per concept per task whatever the record count. The total is a window over the
-    per-concept counts, whose size is bounded by the vocabulary.
+    one row per concept per task whatever the record count. The per-concept counts are kept, the
+    total is summed from them by a distributed aggregate (one number reaches the driver), and the
+    kept counts are filtered against it.
     """
-    per_concept = current_conditions.groupBy(F.col("concept_id").alias("condition_concept_id")).agg(
-        F.count(F.lit(1)).alias("n")
+    per_concept = (
+        current_conditions.groupBy(F.col("concept_id").alias("condition_concept_id"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    total = F.sum("n").over(Window.partitionBy())
-    return (
-        per_concept.withColumn("_total", total)
-        .where(F.col("n") >= F.lit(share) * F.col("_total"))
-        .select("condition_concept_id", F.col("n").cast("bigint").alias("n_records_est"))
+    total = per_concept.agg(F.sum("n")).collect()[0][0] or 0
+    # Exact decimal threshold: a binary float share * total can land just above a whole count.
+    threshold = Decimal(str(share)) * total
+    return per_concept.where(F.col("n") >= F.lit(threshold)).select(
+        "condition_concept_id", F.col("n").cast("bigint").alias("n_records_est")
     )
 
 
