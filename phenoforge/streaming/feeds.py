@@ -33,6 +33,9 @@ from phenoforge.streaming.changelog import ChangeLog
 
 LATE_AFTER_DAYS = 30
 
+# Micro-batches between compactions of a change log (see streaming.changelog).
+COMPACT_EVERY = 20
+
 RECORD_SCHEMA = StructType(
     [
         StructField("domain", StringType()),
@@ -107,14 +110,20 @@ def _start(df: DataFrame, root: str, handler: Callable[[DataFrame, int], None],
 # Curated event tables --------------------------------------------------------------------------------
 
 def start_curate(
-    spark: SparkSession, feed: DataFrame, concept: DataFrame, domain: str, root: str, once: bool = True
+    spark: SparkSession,
+    feed: DataFrame,
+    concept: DataFrame,
+    domain: str,
+    root: str,
+    once: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the curated table of one domain current as its feed streams in.
 
     Each micro-batch upserts the touched records by occurrence id, flagged with whether their
     latest version's concept is a standard concept of the domain (a static lookup).
     """
-    records = ChangeLog(spark, f"{root}/records", ["domain", "occurrence_id"], RECORD_SCHEMA)
+    records = ChangeLog(spark, f"{root}/records", ["domain", "occurrence_id"], RECORD_SCHEMA, compact_every)
     std = standard_concept_lookup(concept, domain).withColumn("keep", F.lit(True))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -126,17 +135,22 @@ def start_curate(
 
 def curated_table(spark: SparkSession, root: str, domain: str) -> DataFrame:
     """The curated table kept by :func:`start_curate`, in the table's own column names."""
-    records = ChangeLog(spark, f"{root}/records", ["domain", "occurrence_id"], RECORD_SCHEMA)
+    records = ChangeLog(spark, f"{root}/records", ["domain", "occurrence_id"], RECORD_SCHEMA, COMPACT_EVERY)
     return to_table_shape(records.current().where("keep"), domain)
 
 
 # Load monitoring -------------------------------------------------------------------------------------
 
 def start_daily_load_counts(
-    spark: SparkSession, conditions: DataFrame, procedures: DataFrame, root: str, once: bool = True
+    spark: SparkSession,
+    conditions: DataFrame,
+    procedures: DataFrame,
+    root: str,
+    once: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Per (domain, load day, record) row counts as both feeds stream in."""
-    daily = ChangeLog(spark, f"{root}/daily", ["domain", "load_date", "occurrence_id"], DAILY_SCHEMA)
+    daily = ChangeLog(spark, f"{root}/daily", ["domain", "load_date", "occurrence_id"], DAILY_SCHEMA, compact_every)
     rows = unified_feed(conditions, CONDITION).unionByName(unified_feed(procedures, PROCEDURE))
     per_record = rows.groupBy(
         "domain", F.to_date("etl_load_time").alias("load_date"), "occurrence_id"
@@ -145,7 +159,7 @@ def start_daily_load_counts(
 
 
 def daily_load_counts(spark: SparkSession, root: str) -> DataFrame:
-    daily = ChangeLog(spark, f"{root}/daily", ["domain", "load_date", "occurrence_id"], DAILY_SCHEMA)
+    daily = ChangeLog(spark, f"{root}/daily", ["domain", "load_date", "occurrence_id"], DAILY_SCHEMA, COMPACT_EVERY)
     return daily.current().groupBy("domain", "load_date").agg(
         F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_records")
     )
@@ -209,6 +223,7 @@ def start_case_candidate_counts(
     persons: DataFrame,
     root: str,
     once: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Running per-(definition, person) counts of dated case records as both feeds stream in.
 
@@ -218,8 +233,8 @@ def start_case_candidate_counts(
     (definition, person), and upserts the corrected counts; a person whose only case record is
     corrected away drops to zero.
     """
-    records = ChangeLog(spark, f"{root}/records", ["domain", "occurrence_id"], RECORD_SCHEMA)
-    pairs = ChangeLog(spark, f"{root}/pairs", ["phenotype_id", "person_id"], PAIR_SCHEMA)
+    records = ChangeLog(spark, f"{root}/records", ["domain", "occurrence_id"], RECORD_SCHEMA, compact_every)
+    pairs = ChangeLog(spark, f"{root}/pairs", ["phenotype_id", "person_id"], PAIR_SCHEMA, compact_every)
     person_ids = persons.select("person_id").distinct()
 
     def contributions(versions: DataFrame, sign: int) -> DataFrame:
@@ -256,7 +271,7 @@ def start_case_candidate_counts(
 
 def case_candidate_counts(spark: SparkSession, root: str, definitions: DataFrame) -> DataFrame:
     """Persons with a positive running count, per definition; definitions without any get 0."""
-    pairs = ChangeLog(spark, f"{root}/pairs", ["phenotype_id", "person_id"], PAIR_SCHEMA)
+    pairs = ChangeLog(spark, f"{root}/pairs", ["phenotype_id", "person_id"], PAIR_SCHEMA, COMPACT_EVERY)
     counted = pairs.current().where(F.col("n") > 0).groupBy("phenotype_id").agg(F.count(F.lit(1)).alias("n_persons"))
     ids = definitions.select("phenotype_id").distinct()
     return ids.join(counted, "phenotype_id", "left").select(

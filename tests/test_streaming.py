@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 
 from phenoforge.operators import curate
 from phenoforge.schemas import RAW_SCHEMAS
@@ -51,12 +53,12 @@ def test_curated_feed_resumes_and_matches_batch(spark, scratch):
     feed_dir, root = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
     concept = spark.createDataFrame(CONCEPTS, RAW_SCHEMAS["concept"])
     land(spark, feed_dir, LOADS[:2])
-    feeds.start_curate(spark, feed_of(spark, feed_dir), concept, "Condition", root).awaitTermination()
+    feeds.start_curate(spark, feed_of(spark, feed_dir), concept, "Condition", root, compact_every=2).awaitTermination()
     first = {r[0] for r in feeds.curated_table(spark, root, "Condition").collect()}
     assert first == {10, 11, 12}
 
     land(spark, feed_dir, LOADS)  # the first two loads are rewritten unchanged, two new ones land
-    feeds.start_curate(spark, feed_of(spark, feed_dir), concept, "Condition", root).awaitTermination()
+    feeds.start_curate(spark, feed_of(spark, feed_dir), concept, "Condition", root, compact_every=2).awaitTermination()
     got = sorted(map(tuple, feeds.curated_table(spark, root, "Condition").collect()))
     batch = curate.standard_conditions(spark.read.parquet(feed_dir).drop("load"), concept)
     assert got == sorted(map(tuple, batch.collect()))
@@ -81,7 +83,8 @@ def test_daily_counts_and_quarantine(spark, scratch):
     assert [(r.occurrence_id, r.lag_days) for r in late] == [(11, 56), (12, 39), (14, 253)]
 
 
-def test_case_counts_follow_corrections(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 3])
+def test_case_counts_follow_corrections(spark, scratch, compact_every):
     feed_dir, root = os.path.join(scratch, "feed"), os.path.join(scratch, "cases")
     proc_dir = os.path.join(scratch, "proc")
     land(spark, feed_dir, LOADS[:2])
@@ -92,7 +95,9 @@ def test_case_counts_follow_corrections(spark, scratch):
 
     def run():
         procs = feeds.read_feed(spark, proc_dir, "procedure_occurrence")
-        feeds.start_case_candidate_counts(spark, feed_of(spark, feed_dir), procs, keys, persons, root).awaitTermination()
+        feeds.start_case_candidate_counts(
+            spark, feed_of(spark, feed_dir), procs, keys, persons, root, compact_every=compact_every
+        ).awaitTermination()
         return dict(feeds.case_candidate_counts(spark, root, defs).collect())
 
     assert run() == {"FLU": 2, "COUGH": 0, "NONE": 0}
