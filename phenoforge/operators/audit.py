@@ -8,7 +8,7 @@ occurrence id) in the shared event shape of :mod:`phenoforge.operators.curate`.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phenoforge.functions.text import strip_space
@@ -94,21 +94,35 @@ def duplicate_event_rows(condition_occurrence: DataFrame, procedure_occurrence:
     per_version = (
         events.repartition("domain", "occurrence_id")
         .groupBy("domain", "occurrence_id", "etl_load_time")
-        .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("concept_id", "event_date")).alias("v"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            # Rows of one (id, load time) are copies: any row's fields will do.
+            F.first("concept_id").alias("c"),
+            F.first("event_date").alias("d"),
+        )
     )
     per_id = per_version.groupBy("domain", "occurrence_id").agg(
         F.sum("n").cast("int").alias("n_rows"),
         F.count(F.lit(1)).cast("int").alias("n_versions"),
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
+        F.min("c").alias("c_lo"),
+        F.max("c").alias("c_hi"),
+        F.min("d").alias("d_lo"),
+        F.max("d").alias("d_hi"),
+        F.count("c").alias("c_set"),
+        F.count("d").alias("d_set"),
     )
+
+    def differs(lo: str, hi: str, n_set: str) -> Column:
+        # Versions differ in a field when two set values differ or some are null and some not.
+        return (F.col(lo) != F.col(hi)) | ((F.col(n_set) > 0) & (F.col(n_set) < F.col("n_versions")))
+
     return per_id.where(F.col("n_rows") > 1).select(
         "domain",
         "occurrence_id",
         "n_rows",
         "n_versions",
         (F.col("n_rows") - F.col("n_versions")).cast("int").alias("n_exact_repeats"),
-        (~F.col("lo").eqNullSafe(F.col("hi"))).alias("changed"),
+        F.coalesce(differs("c_lo", "c_hi", "c_set") | differs("d_lo", "d_hi", "d_set"), F.lit(False)).alias("changed"),
     )
 
 
