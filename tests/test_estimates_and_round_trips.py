@@ -3,9 +3,11 @@ round trips over the sf0.01 tables."""
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -95,8 +97,6 @@ def test_status_changes_match_a_recomputation_on_truncated_feeds(spark, loc, scr
         if name in ("condition_occurrence.parquet", "procedure_occurrence.parquet"):
             table = pq.read_table(src)
             keep = [t is not None and t < cut for t in table.column("etl_load_time").to_pylist()]
-            import pyarrow as pa
-
             pq.write_table(table.filter(pa.array(keep)), os.path.join(before_dir, name))
         else:
             os.symlink(src, os.path.join(before_dir, name))
@@ -137,3 +137,37 @@ def test_converted_sheets_read_back_as_their_normalised_rows(spark, loc, scratch
         back = read_definitions_file(spark, os.path.join(out, f"sheet_name={name}", files[0]), validate=False)
         mine = normal.where(F.col("sheet_name") == name).orderBy("row_number").drop("sheet_name", "row_number")
         assert [tuple(r) for r in back.drop("ordinal").collect()] == [tuple(r) for r in mine.collect()]
+
+
+def test_sheet_evaluation_matches_each_sheet_evaluated_alone(spark, loc, scratch):
+    out = os.path.join(scratch, "defs")
+    jobs.convert_definition_sheets(spark, loc, out)
+    got: dict[str, set] = {}
+    for r in jobs.evaluate_sheet_definitions(spark, loc).collect():
+        got.setdefault(r.sheet_name, set()).add((r.phenotype_id, r.n_universe, r.n_cases, r.n_controls))
+    assert got
+    for name in os.listdir(out):
+        if not name.startswith("sheet_name="):
+            continue
+        sheet = name.split("=", 1)[1]
+        part = [f for f in os.listdir(os.path.join(out, name)) if f.endswith(".json")][0]
+        with open(os.path.join(out, name, part), encoding="utf-8") as fh:
+            lines = [line.rstrip("\n") for line in fh if line.strip()]
+        ids = [json.loads(line)["phenotype_id"].lower() for line in lines]
+        if len(set(ids)) < len(ids):
+            assert sheet not in got  # a sheet with repeated ids is skipped whole
+            continue
+        alone = os.path.join(scratch, f"alone-{len(got)}-{abs(hash(sheet))}")
+        os.makedirs(alone)
+        for table in os.listdir(loc):
+            if table != "phenotype_jsonl.parquet":
+                os.symlink(os.path.join(loc, table), os.path.join(alone, table))
+        pq.write_table(
+            pa.table({"line_no": pa.array(range(1, len(lines) + 1), pa.int64()), "line": lines}),
+            os.path.join(alone, "phenotype_jsonl.parquet"),
+        )
+        expected = {
+            (r.phenotype_id, r.n_universe, r.n_cases, r.n_controls) for r in jobs.phenotype_summary(spark, alone).collect()
+        }
+        assert got.pop(sheet) == expected, sheet
+    assert not got
