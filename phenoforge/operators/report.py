@@ -138,26 +138,44 @@ def case_age_histogram(cases: DataFrame, width: int = 5) -> DataFrame:
     return cases.groupBy("phenotype_id", bin_start.alias("bin_start")).agg(F.count(F.lit(1)).alias("n_cases"))
 
 
-def _pair_counts(pdf: pd.DataFrame, chunk: int = 4096) -> pd.DataFrame:
-    """Shared-case counts for all definition pairs within one block of persons (numpy matmul)."""
+def _pair_counts(pdf: pd.DataFrame, chunk: int = 4096, tile: int = 2048) -> pd.DataFrame:
+    """Shared-case counts for all definition pairs within one block of persons (numpy matmul).
+
+    Definitions are taken ``tile`` at a time on each side, so memory stays at a few
+    ``chunk x tile`` incidence slices and one ``tile x tile`` product however many definitions
+    there are. The diagonal holds each definition's case count within the block.
+    """
     ids, codes = np.unique(pdf["phenotype_id"].to_numpy(dtype=object), return_inverse=True)
     persons, prow = np.unique(pdf["person_id"].to_numpy(), return_inverse=True)
     d = len(ids)
-    total = np.zeros((d, d), dtype=np.int64)
     order = np.argsort(prow, kind="stable")
     prow, codes = prow[order], codes[order]
-    starts = np.arange(0, len(persons) + chunk, chunk)
-    bounds = np.searchsorted(prow, starts)
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        if lo == hi:
-            continue
-        m = np.zeros((chunk, d), dtype=np.float32)
-        m[prow[lo:hi] - starts[i], codes[lo:hi]] = 1.0
-        total += np.rint(m.T @ m).astype(np.int64)
-    # The diagonal holds each definition's case count within the block.
-    a, b = np.nonzero(np.triu(total))
-    return pd.DataFrame({"phenotype_a": ids[a], "phenotype_b": ids[b], "n_both": total[a, b]})
+    bounds = np.searchsorted(prow, np.arange(0, len(persons) + chunk, chunk))
+
+    def slice_of(rows: np.ndarray, cols: np.ndarray, start: int, width: int) -> np.ndarray:
+        m = np.zeros((chunk, width), dtype=np.float32)
+        keep = (cols >= start) & (cols < start + width)
+        m[rows[keep], cols[keep] - start] = 1.0
+        return m
+
+    parts = []
+    for a0 in range(0, d, tile):
+        for b0 in range(a0, d, tile):
+            wa, wb = min(tile, d - a0), min(tile, d - b0)
+            total = np.zeros((wa, wb), dtype=np.int64)
+            for i in range(len(bounds) - 1):
+                lo, hi = bounds[i], bounds[i + 1]
+                if lo == hi:
+                    continue
+                rows, cols = prow[lo:hi] - i * chunk, codes[lo:hi]
+                total += np.rint(slice_of(rows, cols, a0, wa).T @ slice_of(rows, cols, b0, wb)).astype(np.int64)
+            if a0 == b0:
+                total = np.triu(total)
+            a, b = np.nonzero(total)
+            parts.append(pd.DataFrame({"phenotype_a": ids[a + a0], "phenotype_b": ids[b + b0], "n_both": total[a, b]}))
+    if not parts:
+        return pd.DataFrame({"phenotype_a": [], "phenotype_b": [], "n_both": np.array([], dtype=np.int64)})
+    return pd.concat(parts, ignore_index=True)
 
 
 def case_overlap(cases: DataFrame, blocks: int | None = None) -> DataFrame:
