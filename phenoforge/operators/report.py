@@ -32,6 +32,22 @@ def masked_counts(counts: DataFrame) -> DataFrame:
     return counts.select("ordinal", "phenotype_id", "ancestry", mask("ncases").alias("ncases"), mask("ncontrols").alias("ncontrols"))
 
 
+def sex_counts(dense: DataFrame) -> DataFrame:
+    """Cases and controls per definition and sex at birth, small cells masked per cell.
+
+    The sex of every base person rides along in the dense table, so this is one more grouped
+    count over the same plan; a stratum with neither cases nor controls has no row.
+    """
+    labelled = dense.where(F.col("status").isNotNull())
+    counts = labelled.groupBy("ordinal", "phenotype_id", "sex_at_birth").agg(
+        F.count_if(F.col("status") == 1).alias("ncases"),
+        F.count_if(F.col("status") == 0).alias("ncontrols"),
+    )
+    return counts.select(
+        "ordinal", "phenotype_id", "sex_at_birth", mask("ncases").alias("ncases"), mask("ncontrols").alias("ncontrols")
+    )
+
+
 def phenotype_matrix(status: DataFrame, phenotype_ids: list[str]) -> DataFrame:
     """Wide table: one row per base person, one status column per definition, in the given order.
 

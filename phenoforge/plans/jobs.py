@@ -146,6 +146,11 @@ def ancestry_case_control_counts(spark: SparkSession, location: str) -> DataFram
     return report.masked_counts(report.ancestry_counts(_w(spark, location).classification.status))
 
 
+def sex_case_control_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Masked case and control counts per definition and sex at birth."""
+    return report.sex_counts(_w(spark, location).classification.dense)
+
+
 def phenotype_summary(spark: SparkSession, location: str) -> DataFrame:
     return report.phenotype_summary(_w(spark, location).classification)
 
