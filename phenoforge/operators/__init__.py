@@ -13,7 +13,7 @@ def _sql_file(name: str) -> Path:
     raise KeyError(name)
 
 
-def reference_sql(name: str) -> str:
+def sql_check(name: str) -> str:
     """Set-algebra SQL that restates what query ``name`` computes, over the raw tables.
 
     The text is the shared curated-views prelude followed by the query's own file; it runs in
@@ -22,5 +22,5 @@ def reference_sql(name: str) -> str:
     return (_HERE / "phenotype_views.sql").read_text() + "\n" + _sql_file(name).read_text()
 
 
-def reference_sql_names() -> list[str]:
+def sql_check_names() -> list[str]:
     return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql") if p.stem != "phenotype_views")

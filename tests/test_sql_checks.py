@@ -6,17 +6,17 @@ import os
 
 import pytest
 
-from phenoforge.operators import reference_sql, reference_sql_names
+from phenoforge.operators import sql_check, sql_check_names
 from phenoforge.plans import jobs
 from tests.compare import assert_same, duck
 
-JOB_FOR = {name: getattr(jobs, name) for name in reference_sql_names() if hasattr(jobs, name)}
+JOB_FOR = {name: getattr(jobs, name) for name in sql_check_names() if hasattr(jobs, name)}
 JOB_FOR["evaluate_phenotypes"] = jobs.evaluate_phenotypes_status
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql(spark, data_dir, folder, name):
+@pytest.mark.parametrize("name", sql_check_names())
+def test_matches_sql_check(spark, data_dir, folder, name):
     location = os.path.join(data_dir, folder)
     con = duck(location)
-    assert_same(JOB_FOR[name](spark, location), con, reference_sql(name))
+    assert_same(JOB_FOR[name](spark, location), con, sql_check(name))
