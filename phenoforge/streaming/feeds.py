@@ -141,6 +141,19 @@ def curated_table(spark: SparkSession, root: str, domain: str) -> DataFrame:
 
 # Load monitoring -------------------------------------------------------------------------------------
 
+def _wall_clock_instant(col: str):
+    """A zone-less load time as the instant with the same wall clock in UTC (to the second).
+
+    Event-time windows and watermarks need TIMESTAMP; building it from the calendar day and time
+    of day keeps day windows on the load time's own midnight whatever the session time zone.
+    """
+    c = F.col(col)
+    micros = F.unix_date(F.to_date(c)).cast("long") * F.lit(86_400_000_000) + (
+        F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    ).cast("long") * F.lit(1_000_000)
+    return F.timestamp_micros(micros)
+
+
 def start_daily_load_counts(
     spark: SparkSession,
     conditions: DataFrame,
@@ -148,14 +161,31 @@ def start_daily_load_counts(
     root: str,
     once: bool = True,
     compact_every: int = COMPACT_EVERY,
+    watermark: str | None = None,
 ) -> StreamingQuery:
-    """Per (domain, load day, record) row counts as both feeds stream in."""
+    """Per (domain, load day, record) row counts as both feeds stream in.
+
+    Rows are grouped by a one-day event-time window on the load time. With ``watermark`` (for
+    example ``"2 days"``, for feeds known to arrive in load-time order within that delay) Spark
+    drops the state of closed days; without it the counts are exact for any arrival order and
+    the state holds one entry per (day, record).
+    """
     daily = ChangeLog(spark, f"{root}/daily", ["domain", "load_date", "occurrence_id"], DAILY_SCHEMA, compact_every)
     rows = unified_feed(conditions, CONDITION).unionByName(unified_feed(procedures, PROCEDURE))
-    per_record = rows.groupBy(
-        "domain", F.to_date("etl_load_time").alias("load_date"), "occurrence_id"
-    ).agg(F.count(F.lit(1)).alias("n"))
-    return _start(per_record, root, daily.write, "daily_load_counts", once)
+    rows = rows.withColumn("event_time", _wall_clock_instant("etl_load_time"))
+    if watermark:
+        rows = rows.withWatermark("event_time", watermark)
+    per_record = rows.groupBy("domain", F.window("event_time", "1 day").alias("day"), "occurrence_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    day = F.date_from_unix_date(F.floor(F.unix_micros("day.start") / F.lit(86_400_000_000)).cast("int"))
+    return _start(
+        per_record.select("domain", day.alias("load_date"), "occurrence_id", "n"),
+        root,
+        daily.write,
+        "daily_load_counts",
+        once,
+    )
 
 
 def daily_load_counts(spark: SparkSession, root: str) -> DataFrame:

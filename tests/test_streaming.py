@@ -104,3 +104,13 @@ def test_case_counts_follow_corrections(spark, scratch, compact_every):
     land(spark, feed_dir, LOADS)
     # Person 102's only flu record turns non-flu; person 101's cough record gains a date.
     assert run() == {"FLU": 1, "COUGH": 1, "NONE": 0}
+
+
+def test_daily_counts_with_a_generous_watermark_stay_exact(spark, scratch):
+    feed_dir, proc_dir, root = (os.path.join(scratch, n) for n in ("feed", "proc", "daily"))
+    land(spark, feed_dir, LOADS)
+    spark.createDataFrame([], RAW_SCHEMAS["procedure_occurrence"]).write.parquet(proc_dir)
+    procs = feeds.read_feed(spark, proc_dir, "procedure_occurrence")
+    feeds.start_daily_load_counts(spark, feed_of(spark, feed_dir), procs, root, watermark="400 days").awaitTermination()
+    counts = {(r.load_date, r.n_rows, r.n_records) for r in feeds.daily_load_counts(spark, root).collect()}
+    assert counts == {(D(2020, 1, 2), 4, 3), (D(2020, 1, 4), 1, 1), (D(2020, 2, 9), 3, 2), (D(2020, 3, 1), 1, 1)}
