@@ -7,8 +7,13 @@ curated tables are the state rows flagged standard.
 
 Layout under ``root``::
 
-    state/v=<n>/   full state after batch n (0 is the initial build)
-    log/           one row per committed batch: version, high-water etl_load_time, bounds
+    state/v=<n>/bucket=<k>/   state rows of hash bucket k as rewritten by batch n (0: initial build)
+    log/                      one row per committed batch: version, high-water etl_load_time,
+                              bounds and the buckets the batch rewrote
+
+The state is hash-bucketed on the occurrence id, so a batch reads and rewrites only the buckets
+its rows fall in; the state as of a version takes each bucket from the latest committed version
+that wrote it.
 
 A batch is committed by appending its log row after its state version is written. On restart
 the last committed version is reopened and batches already in the log are skipped, so no batch
@@ -20,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +33,23 @@ from phenoforge.operators import curate
 from phenoforge.schemas import CONDITION, PROCEDURE
 
 STATE_COLUMNS = ["domain", "occurrence_id", "person_id", "concept_id", "event_date", "etl_load_time", "standard"]
-LOG_SCHEMA = "version int, high_water timestamp_ntz, lower_bound timestamp_ntz, upper_bound timestamp_ntz"
+STATE_SCHEMA = [
+    "domain string",
+    "occurrence_id bigint",
+    "person_id bigint",
+    "concept_id bigint",
+    "event_date date",
+    "etl_load_time timestamp_ntz",
+    "standard boolean",
+]
+LOG_SCHEMA = (
+    "version int, high_water timestamp_ntz, lower_bound timestamp_ntz, upper_bound timestamp_ntz, buckets array<int>"
+)
+STATE_BUCKETS = 64
+
+
+def bucket_of(buckets: int):
+    return F.pmod(F.xxhash64("domain", "occurrence_id"), F.lit(buckets)).cast("int")
 
 
 def flagged_rows(cond_raw: DataFrame, proc_raw: DataFrame, concept: DataFrame) -> DataFrame:
@@ -41,24 +63,6 @@ def flagged_rows(cond_raw: DataFrame, proc_raw: DataFrame, concept: DataFrame) -
     return parts[0].unionByName(parts[1])
 
 
-def upsert(state: DataFrame, rows: DataFrame) -> DataFrame:
-    """Latest version per (domain, occurrence_id) over the state and the new rows."""
-    both = state.select(*STATE_COLUMNS).unionByName(rows.select(*STATE_COLUMNS))
-    latest = both.groupBy("domain", "occurrence_id").agg(
-        *curate.latest_fields(["person_id", "concept_id", "event_date", "standard"])
-    )
-    return latest.select(*STATE_COLUMNS)
-
-
-def _log(spark: SparkSession, root: str) -> list:
-    try:
-        return spark.read.parquet(f"{root}/log").orderBy("version").collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-
-
 def refresh_incremental(
     spark: SparkSession,
     root: str,
@@ -67,16 +71,17 @@ def refresh_incremental(
     concept: DataFrame,
     cut: dt.datetime,
     batch_bounds: list[dt.datetime | None],
+    buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Build the state from rows loaded before ``cut``, then merge rows loaded at or after it in
     batches ``[cut, b1), [b1, b2), ..., [bn, None)``. Returns the curated rows (standard only)."""
     root = root.rstrip("/")
-    rows = flagged_rows(cond_raw, proc_raw, concept)
+    rows = flagged_rows(cond_raw, proc_raw, concept).withColumn("bucket", bucket_of(buckets))
     log = _log(spark, root)
     if not log:
         initial = upsert(rows.limit(0), rows.where(F.col("etl_load_time") < _ntz(cut)))
-        initial.write.mode("overwrite").parquet(f"{root}/state/v=0")
-        _commit(spark, root, 0, None, cut)
+        initial.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/state/v=0")
+        _commit(spark, root, 0, None, cut, None, None)
         log = _log(spark, root)
     version = log[-1]["version"]
     applied = {r["lower_bound"] for r in log if r["version"] > 0}
@@ -87,22 +92,78 @@ def refresh_incremental(
         batch = rows.where(F.col("etl_load_time") >= _ntz(lower))
         if upper is not None:
             batch = batch.where(F.col("etl_load_time") < _ntz(upper))
-        merged = upsert(spark.read.parquet(f"{root}/state/v={version}"), batch)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # At most ``buckets`` small integers reach the driver.
+        touched = sorted(r[0] for r in batch.select("bucket").distinct().collect())
+        if touched:
+            old = state_as_of(spark, root, log).where(F.col("bucket").isin(touched))
+            merged = upsert(old, batch)
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/state/v={version + 1}")
         version += 1
-        merged.write.mode("overwrite").parquet(f"{root}/state/v={version}")
-        _commit(spark, root, version, lower, upper)
+        _commit(spark, root, version, lower, upper, touched, log[-1]["high_water"])
+        log = _log(spark, root)
+        batch.unpersist()
     return current_curated(spark, root)
 
 
+def upsert(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """Latest version per (domain, occurrence_id) over the state and the new rows."""
+    both = state.select(*STATE_COLUMNS, "bucket").unionByName(rows.select(*STATE_COLUMNS, "bucket"))
+    latest = both.groupBy("domain", "occurrence_id", "bucket").agg(
+        *curate.latest_fields(["person_id", "concept_id", "event_date", "standard"])
+    )
+    return latest.select(*STATE_COLUMNS, "bucket")
+
+
+def state_as_of(spark: SparkSession, root: str, log: list) -> DataFrame:
+    """The state after the last version of ``log``: each bucket from the latest version writing it."""
+    owner: dict[int, int] = {}
+    for r in log:
+        for b in r["buckets"] or []:
+            owner[b] = r["version"]
+    schema = f"{', '.join(STATE_SCHEMA)}, bucket int"
+    parts = [spark.read.schema(schema).parquet(f"{root}/state/v=0").where(~F.col("bucket").isin(list(owner) or [-1]))]
+    by_version: dict[int, list[int]] = {}
+    for b, v in owner.items():
+        by_version.setdefault(v, []).append(b)
+    for v, bs in sorted(by_version.items()):
+        base = f"{root}/state/v={v}"
+        parts.append(
+            spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/bucket={b}" for b in sorted(bs)])
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _log(spark: SparkSession, root: str) -> list:
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log").orderBy("version").collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return []
+        raise
+
+
 def _ntz(value: dt.datetime):
     # Built from text so that no time zone is involved for zone-less load times.
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _commit(spark: SparkSession, root: str, version: int, lower, upper) -> None:
-    """Append the batch's log row: the version now current and the highest load time merged."""
-    high = spark.read.parquet(f"{root}/state/v={version}").agg(F.max("etl_load_time")).collect()[0][0]
-    spark.createDataFrame([(version, high, lower, upper)], LOG_SCHEMA).write.mode("append").parquet(f"{root}/log")
+def _commit(spark: SparkSession, root: str, version: int, lower, upper, touched, previous_high) -> None:
+    """Append the batch's log row: the version now current, the highest load time merged so far
+    and the buckets the version rewrote (none for the initial build, which wrote them all)."""
+    if version == 0:
+        high = spark.read.parquet(f"{root}/state/v=0").agg(F.max("etl_load_time")).collect()[0][0]
+    elif touched:
+        new_high = spark.read.parquet(f"{root}/state/v={version}").agg(F.max("etl_load_time")).collect()[0][0]
+        high = max(h for h in (previous_high, new_high) if h is not None) if (previous_high or new_high) else None
+    else:
+        high = previous_high
+    spark.createDataFrame([(version, high, lower, upper, touched)], LOG_SCHEMA).write.mode("append").parquet(
+        f"{root}/log"
+    )
 
 
 def current_curated(spark: SparkSession, root: str) -> DataFrame:
@@ -110,5 +171,5 @@ def current_curated(spark: SparkSession, root: str) -> DataFrame:
     log = _log(spark, root.rstrip("/"))
     if not log:
         raise RuntimeError(f"No committed state under {root}")
-    state = spark.read.parquet(f"{root.rstrip('/')}/state/v={log[-1]['version']}")
+    state = state_as_of(spark, root.rstrip("/"), log)
     return state.where("standard").select(*STATE_COLUMNS[:-1])

@@ -171,3 +171,33 @@ def test_sheet_evaluation_matches_each_sheet_evaluated_alone(spark, loc, scratch
         }
         assert got.pop(sheet) == expected, sheet
     assert not got
+
+
+def test_refresh_resumes_without_reapplying_batches(spark, loc, scratch):
+    from phenoforge.plans import refresh
+
+    times = sorted(
+        t for t in pq.read_table(os.path.join(loc, "condition_occurrence.parquet"), columns=["etl_load_time"])
+        .column(0).to_pylist() if t is not None
+    )
+    cut, b1, b2 = times[len(times) // 3], times[len(times) // 2], times[3 * len(times) // 4]
+    root = os.path.join(scratch, "refresh")
+    jobs.refresh_snapshot_incremental(spark, loc, root, cut, [b1])  # stopped after one batch
+    final = jobs.refresh_snapshot_incremental(spark, loc, root, cut, [b1, b2, None])
+    again = jobs.refresh_snapshot_incremental(spark, loc, root, cut, [b1, b2, None])
+    log = refresh._log(spark, root)
+    assert [r.version for r in log] == [0, 1, 2, 3]
+    expected = (
+        jobs.standard_conditions(spark, loc)
+        .select(F.lit("Condition").alias("domain"), F.col("condition_occurrence_id").alias("occurrence_id"))
+        .unionByName(
+            jobs.standard_procedures(spark, loc).select(
+                F.lit("Procedure").alias("domain"), F.col("procedure_occurrence_id").alias("occurrence_id")
+            )
+        )
+    )
+    keys = final.select("domain", "occurrence_id")
+    assert keys.exceptAll(expected).count() == 0 and expected.exceptAll(keys).count() == 0
+    assert again.exceptAll(final).count() == 0 and final.exceptAll(again).count() == 0
+    proc_times = pq.read_table(os.path.join(loc, "procedure_occurrence.parquet"), columns=["etl_load_time"]).column(0)
+    assert log[-1].high_water == max([max(times)] + [t for t in proc_times.to_pylist() if t is not None])
