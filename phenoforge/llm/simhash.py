@@ -82,13 +82,14 @@ def near_links(prints: DataFrame) -> DataFrame:
     """Links ``a, b`` between distinct fingerprints (``bits``) that join all pairs up to three bits apart."""
     variants = within_one_bit(prints).repartition("key")
     meeting = variants.groupBy("key").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low <> high")
-    close = staged(variants.join(meeting.select("key"), "key", "left_semi").select("bits").distinct(), "close-prints")
+    close = staged(variants.join(meeting.select("key").hint("merge"), "key", "left_semi").select("bits").distinct(), "close-prints")
     one = [0, *(1 << i for i in range(BITS))]
-    two = [(1 << i) | (1 << j) for i in range(BITS) for j in range(i)]
+    # Of three places on a circle of 64, two are at most 21 apart: one side flips those, the other the third.
+    two = [(1 << i) | (1 << (i + gap) % BITS) for i in range(BITS) for gap in range(1, BITS // 3 + 1)]
     inner = close.select(changed("bits", one).alias("key"), "bits")
-    centres = inner.groupBy("key").agg(F.min("bits").alias("centre"), F.max("bits").alias("last"))
+    centres = inner.groupBy("key").agg(F.min("bits").alias("centre"))
     outer = close.select(changed("bits", two).alias("key"), "bits").union(inner)
-    pairs = outer.join(centres.select("key", "centre"), "key").where("bits <> centre")
+    pairs = outer.join(centres.select("key", "centre").hint("shuffle_hash"), "key").where("bits <> centre")
     linked = pairs.select(F.greatest("bits", "centre").alias("a"), F.least("bits", "centre").alias("b")).distinct()
     return linked.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= RADIUS)
 
