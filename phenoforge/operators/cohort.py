@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from phenoforge.functions.text import ages_between
 from phenoforge.operators.concepts import concept_seeds, expand_concept_sets
 from phenoforge.operators.definitions import TYPED_COLUMNS
-from phenoforge.operators.occurrence import first_dates
+from phenoforge.operators.occurrence import first_dates, on_concepts
 from phenoforge.schemas import CONDITION, PROCEDURE
 from phenoforge.session import DEFAULT_BROADCAST_ROWS, sized_lookup
 
@@ -41,7 +41,9 @@ def keyed_definitions(defs: DataFrame, order: list[str] | None = None) -> DataFr
     The ordering window spans all definitions, which are bounded reference data (their count is
     checked by :func:`classify` before anything is broadcast).
     """
-    order = order or ["ordinal"]
+    # Row numbers repeat from sheet to sheet: the id settles ties, so that every evaluation of this
+    # window gives a definition the same key.
+    order = [*(order or ["ordinal"]), "phenotype_id"]
     return defs.withColumn("def_key", (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
 
 
@@ -80,7 +82,7 @@ def evidence_by_person(curated: DataFrame, sets_keyed: DataFrame, name: str = "e
     A person's map holds at most one entry per definition, so its size is bounded by the number
     of definitions however many events the person has.
     """
-    evidence = _evidence(first_dates(curated), sets_keyed)
+    evidence = _evidence(first_dates(on_concepts(curated, sets_keyed)), sets_keyed)
     return evidence.groupBy("person_id").agg(
         F.map_from_entries(
             F.collect_list(F.struct("def_key", F.struct("uc", "up", "ue", "cx", "kx", "first_case_date")))

@@ -56,29 +56,51 @@ def _json_schema() -> T.StructType:
 def parse_definition_lines(lines: DataFrame) -> DataFrame:
     """Parse ``(line_no, line)`` rows into typed definitions, without validating them.
 
-    Blank lines are skipped. The result also carries ``_ok``: false for a non-blank line that
-    yields no id or no name (not a JSON object, malformed, or missing either key).
+    Blank lines are skipped. The result also carries ``_ok``: false for a non-blank line that is not
+    exactly one JSON object, lacks an id or a name, or gives a list or an age as something else.
     """
     nonblank = lines.where(blank_to_null(F.col("line")).isNotNull())
     parsed = nonblank.select(
         F.col("line_no").cast("bigint").alias("ordinal"),
         F.from_json(F.col("line"), _json_schema(), {"mode": "PERMISSIVE"}).alias("j"),
+        F.try_parse_json("line").alias("given"),
+        # Within brackets, anything after the object makes the line invalid or a longer array.
+        (F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1).alias("single"),
     )
     cols: list[Column] = [
         F.col("ordinal"),
-        F.col("j").getField("phenotype_id").alias("phenotype_id"),
-        F.col("j").getField("phenotype_name").alias("phenotype_name"),
+        _plain_text("phenotype_id").alias("phenotype_id"),
+        _plain_text("phenotype_name").alias("phenotype_name"),
     ]
+    sound = F.coalesce("single", F.lit(False))
     for key in LIST_KEYS:
         raw = F.coalesce(F.col("j").getField(key), F.array().cast("array<string>"))
-        if key in ICD_LIST_KEYS:
-            cols.append(raw.alias(_col(key)))
-        else:
-            cols.append(F.transform(raw, lambda t: t.try_cast("bigint")).alias(_col(key)))
+        values = raw if key in ICD_LIST_KEYS else F.transform(raw, lambda t: t.try_cast("bigint"))
+        cols.append(values.alias(_col(key)))
+        sound &= _absent(key) | (_kind(key).startswith("ARRAY") & F.forall(values, lambda t: t.isNotNull()))
     for key in AGE_KEYS:
-        cols.append(F.col("j").getField(key).try_cast("double").alias(_col(key)))
-    out = parsed.select(*cols)
-    return out.withColumn("_ok", F.col("phenotype_id").isNotNull() & F.col("phenotype_name").isNotNull())
+        age = F.col("j").getField(key).try_cast("double")
+        cols.append(age.alias(_col(key)))
+        sound &= _absent(key) | age.isNotNull()
+    out = parsed.select(*cols, sound.alias("_sound"))
+    named = F.col("phenotype_id").isNotNull() & F.col("phenotype_name").isNotNull()
+    return out.withColumn("_ok", named & F.coalesce("_sound", F.lit(False))).drop("_sound")
+
+
+def _kind(key: str) -> Column:
+    """The JSON type of a key's value, as Spark names it; null for an absent key."""
+    return F.schema_of_variant(F.try_variant_get("given", f"$['{key}']", "variant"))
+
+
+def _absent(key: str) -> Column:
+    return F.coalesce(_kind(key), F.lit("VOID")) == "VOID"
+
+
+def _plain_text(key: str) -> Column:
+    """A text field: strings as given, numbers in plain decimal without an exponent."""
+    text = F.col("j").getField(key)
+    plain = F.regexp_replace(text.try_cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
+    return F.when((_kind(key) == "DOUBLE") & plain.isNotNull(), plain).otherwise(text)
 
 
 def definition_problems(parsed: DataFrame) -> DataFrame:

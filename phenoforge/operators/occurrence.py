@@ -10,6 +10,12 @@ from phenoforge.operators.curate import dated
 from phenoforge.session import sized_lookup
 
 
+def on_concepts(events: DataFrame, concepts: DataFrame) -> DataFrame:
+    """The events on one of ``concepts(domain, concept_id)``: the others need not be shuffled."""
+    wanted, _ = sized_lookup(concepts.select("domain", "concept_id").distinct())
+    return events.join(wanted, ["domain", "concept_id"], "left_semi")
+
+
 def person_concept_evidence(curated: DataFrame) -> DataFrame:
     """One row per (domain, person_id, concept_id) with dated events: first and last dates,
     number of records and of distinct dates.
@@ -40,7 +46,7 @@ def match_events(curated: DataFrame, concept_sets: DataFrame) -> DataFrame:
     Events are first reduced to distinct (domain, person, concept, date); the concept sets are
     joined as the small side when their measured size allows.
     """
-    days = dated(curated).select("domain", "person_id", "concept_id", "event_date").distinct()
+    days = on_concepts(dated(curated), concept_sets).select("domain", "person_id", "concept_id", "event_date").distinct()
     sets, _ = sized_lookup(concept_sets.select("phenotype_id", "role", "domain", "concept_id"))
     return days.join(sets, ["domain", "concept_id"]).select(
         "phenotype_id", "role", "domain", "person_id", "concept_id", "event_date"

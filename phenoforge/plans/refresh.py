@@ -16,9 +16,10 @@ its rows fall in; the state as of a version takes each bucket from the latest co
 that wrote it.
 
 A batch is committed by appending its log row after its state version is written. On restart
-the last committed version is reopened and batches already in the log are skipped, so no batch
-is applied twice; an uncommitted version is simply rewritten. Merging is an upsert where the
-later load wins, which is also idempotent.
+the last committed version is reopened and merging goes on from where it ended, whatever bounds the
+call gives, so no row is skipped and no batch applied twice; an uncommitted version is simply
+rewritten. An open-ended batch ends at the highest load time it held: the next call takes up rows
+from that time on, and only those that the state does not have yet.
 """
 
 from __future__ import annotations
@@ -74,7 +75,8 @@ def refresh_incremental(
     buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Build the state from rows loaded before ``cut``, then merge rows loaded at or after it in
-    batches ``[cut, b1), [b1, b2), ..., [bn, None)``. Returns the curated rows (standard only)."""
+    batches ``[cut, b1), [b1, b2), ..., [bn, None)``. A later call goes on from the last committed
+    batch. Returns the curated rows (standard only)."""
     root = root.rstrip("/")
     rows = flagged_rows(cond_raw, proc_raw, concept).withColumn("bucket", bucket_of(buckets))
     log = _log(spark, root)
@@ -84,14 +86,19 @@ def refresh_incremental(
         _commit(spark, root, 0, None, cut, None, None)
         log = _log(spark, root)
     version = log[-1]["version"]
-    applied = {r["lower_bound"] for r in log if r["version"] > 0}
-    bounds = [cut] + list(batch_bounds)
-    for lower, upper in zip(bounds[:-1], bounds[1:]):
-        if lower in applied:
+    for upper in batch_bounds:
+        lower, open_ended = log[-1]["upper_bound"], log[-1]["upper_bound"] is None
+        if open_ended:
+            lower = log[-1]["high_water"]
+        if upper is not None and lower is not None and upper <= lower:
             continue
-        batch = rows.where(F.col("etl_load_time") >= _ntz(lower))
+        batch = rows if lower is None else rows.where(F.col("etl_load_time") >= _ntz(lower))
         if upper is not None:
             batch = batch.where(F.col("etl_load_time") < _ntz(upper))
+        if open_ended:
+            batch = unmerged(batch, state_as_of(spark, root, log))
+            if batch.isEmpty():
+                continue
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         # At most ``buckets`` small integers reach the driver.
         touched = sorted(r[0] for r in batch.select("bucket").distinct().collect())
@@ -106,6 +113,13 @@ def refresh_incremental(
     return current_curated(spark, root)
 
 
+def unmerged(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """The rows whose occurrence the state does not have in this or a later version."""
+    known = state.select("domain", "occurrence_id", F.col("etl_load_time").alias("known_time"))
+    same = ["domain", "occurrence_id"]
+    return rows.join(known, same, "left").where("known_time is null or known_time < etl_load_time").select(rows.columns)
+
+
 def upsert(state: DataFrame, rows: DataFrame) -> DataFrame:
     """Latest version per (domain, occurrence_id) over the state and the new rows."""
     both = state.select(*STATE_COLUMNS, "bucket").unionByName(rows.select(*STATE_COLUMNS, "bucket"))

@@ -34,24 +34,22 @@ def read_raw_table(
     """Read one raw table, keeping the declared columns (or ``columns``) by name.
 
     ``fmt='parquet'`` (or any file format) reads ``<location>/<name>.<fmt>``; ``fmt='table'``
-    reads ``<namespace>.<name>`` from the catalog.
+    reads ``<namespace>.<name>`` from the catalog. An absent column is an error: read as nulls, it
+    would turn cases into controls.
     """
     schema = RAW_SCHEMAS[name]
     if fmt == "table":
         df = spark.read.table(f"{resolve_namespace(project, location)}.{name}")
     elif fmt == "parquet":
-        df = spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{name}.parquet")
+        df = spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
     else:
         df = spark.read.format(fmt).option("header", "true").load(f"{location.rstrip('/')}/{name}.{fmt}")
     wanted = columns or [f.name for f in schema.fields]
     types = {f.name: f.dataType for f in schema.fields}
-    present = set(df.columns)
-    return df.select(
-        [
-            (F.col(c).cast(types[c]) if c in present else F.lit(None).cast(types[c])).alias(c)
-            for c in wanted
-        ]
-    )
+    absent = [c for c in wanted if c not in df.columns]
+    if absent:
+        raise ValueError(f"{name} has no column {', '.join(absent)}")
+    return df.select([F.col(c).cast(types[c]).alias(c) for c in wanted])
 
 
 @dataclass

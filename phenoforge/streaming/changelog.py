@@ -8,7 +8,8 @@ inside batch ``n`` see only batches before ``n``, which keeps a replayed batch d
 Every ``compact_every`` batches the current table is also written whole as a base
 (``base/upto=<id>``); later reads start from the newest base older than the reading batch and
 only merge the batches after it, so the work per read is bounded by the table plus a fixed number
-of batches rather than by the whole history.
+of batches rather than by the whole history. A folder counts only once its writer has committed it:
+readers pass over a base that is being written or was left unfinished, and merge the batches instead.
 """
 
 from __future__ import annotations
@@ -33,30 +34,33 @@ class ChangeLog:
         """Record the state of the keys in ``df`` as of micro-batch ``batch_id``."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         df.select(cols).write.mode("overwrite").parquet(f"{self.path}/log/batch={int(batch_id)}")
-        if self.compact_every and (int(batch_id) + 1) % self.compact_every == 0:
+        due = self.compact_every and (int(batch_id) + 1) % self.compact_every == 0
+        # A replayed batch finds its base complete, and must not replace what others may be reading.
+        if due and int(batch_id) not in self._committed("base", "upto="):
             self.current(before=int(batch_id) + 1).write.mode("overwrite").parquet(
                 f"{self.path}/base/upto={int(batch_id)}"
             )
 
-    def _children(self, folder: str, prefix: str) -> list[int]:
-        """Numeric suffixes of ``<folder>/<prefix><n>`` entries (through the cluster file system)."""
+    def _committed(self, kind: str, prefix: str) -> list[int]:
+        """Numeric suffixes of the committed ``<kind>/<prefix><n>`` folders (through the cluster file system)."""
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(folder)
+        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}")
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(hpath):
             return []
         out = []
         for status in fs.listStatus(hpath):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            written = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            if written and name.startswith(prefix) and name[len(prefix):].isdigit():
                 out.append(int(name[len(prefix):]))
         return out
 
     def current(self, before: int | None = None) -> DataFrame:
         """Newest entry of every key (of batches before ``before`` when given)."""
         limit = before if before is not None else float("inf")
-        bases = [b for b in self._children(f"{self.path}/base", "upto=") if b < limit]
-        batches = [b for b in self._children(f"{self.path}/log", "batch=") if b < limit]
+        bases = [b for b in self._committed("base", "upto=") if b < limit]
+        batches = [b for b in self._committed("log", "batch=") if b < limit]
         upto = max(bases) if bases else -1
         batches = [b for b in batches if b > upto]
         parts = []
