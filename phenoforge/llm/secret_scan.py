@@ -129,17 +129,19 @@ def scan_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
 
     A span has ``start`` and ``end`` (code points, end exclusive), ``kind`` and ``order``, the rule's
     number. Spans are sorted by start, then rule. Null and empty texts have none. Rows equal in id and
-    text are scanned alike.
+    text are scanned alike. A column of that name is replaced; all others pass unchanged.
     """
+    documents = documents.drop("secret_spans")
+    packed = documents.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"))
     found = candidates(documents, rules)
     indexed = {rule.kind for rule in rules if all(trigram_query(rule.pattern))}
-    joined = with_places(documents, found, "left") if found is not None else documents.withColumn("kinds", F.array().cast("array<string>"))
+    joined = with_places(packed, found, "left") if found is not None else packed.withColumn("kinds", F.array().cast("array<string>"))
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
     spans = [
         F.when(F.array_contains("kinds", rule.kind), rule_spans(rule, k)).otherwise(none) if rule.kind in indexed else rule_spans(rule, k)
         for k, rule in enumerate(rules)
     ]
-    return joined.withColumn("secret_spans", F.array_sort(F.concat(*(F.coalesce(s, none) for s in spans)))).drop("kinds", "text_key")
+    return joined.select("document.*", F.array_sort(F.concat(*(F.coalesce(s, none) for s in spans))).alias("secret_spans"))
 
 
 def count_of(kind: str, spans: Column) -> Column:
