@@ -3,10 +3,10 @@
 Pairs are found in the middle: if two fingerprints differ in at most two bits, some value lies within
 one bit of both. So each fingerprint emits all values within one bit, and equal values meet in a
 shuffle. Half of an odd radius of three is one and a half: the third differing bit is covered by
-leaving out one of three bit groups in turn. Only fingerprints that meet another one in this way go
-on to the exact step, where values within two bits of one meet values within one bit of the other.
-Everything that meets there is at most three bits apart, so linking each to one of its group
-keeps every component without listing the pairs of a group.
+leaving out one of three bit groups in turn. Where just two fingerprints meet in this way, they are
+compared directly. Where more meet, they go on to a further step, where values within two bits of
+one meet values within one bit of the other. Everything that meets there is at most three bits
+apart, so linking each to one of its group keeps every component without listing the pairs of a group.
 """
 
 from __future__ import annotations
@@ -81,8 +81,13 @@ def within_one_bit(prints: DataFrame) -> DataFrame:
 def near_links(prints: DataFrame) -> DataFrame:
     """Links ``a, b`` between distinct fingerprints (``bits``) that join all pairs up to three bits apart."""
     variants = within_one_bit(prints).repartition("key")
-    meeting = variants.groupBy("key").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low <> high")
-    close = staged(variants.join(meeting.select("key").hint("merge"), "key", "left_semi").select("bits").distinct(), "close-prints")
+    meeting = variants.groupBy("key").agg(F.count("*").alias("n"), F.min("bits").alias("low"), F.max("bits").alias("high"))
+    met = variants.join(meeting.where("low <> high").hint("merge"), "key").select("bits", F.when(F.col("n") == 2, F.col("high")).alias("other"))
+    apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("other")))
+    # Where only two meet, they are compared at once and the lower one carries the link.
+    met = staged(met.where(F.col("other").isNull() | ((F.col("bits") != F.col("other")) & (apart <= RADIUS))).distinct(), "met-prints")
+    couples = met.where("other is not null").select(F.greatest("bits", "other").alias("a"), F.least("bits", "other").alias("b"))
+    close = met.where("other is null").select("bits")
     one = [0, *(1 << i for i in range(BITS))]
     # Of three places on a circle of 64, two are at most 21 apart: one side flips those, the other the third.
     two = [(1 << i) | (1 << (i + gap) % BITS) for i in range(BITS) for gap in range(1, BITS // 3 + 1)]
@@ -91,7 +96,7 @@ def near_links(prints: DataFrame) -> DataFrame:
     outer = close.select(changed("bits", two).alias("key"), "bits").union(inner)
     pairs = outer.join(centres.select("key", "centre").hint("shuffle_hash"), "key").where("bits <> centre")
     linked = pairs.select(F.greatest("bits", "centre").alias("a"), F.least("bits", "centre").alias("b")).distinct()
-    return linked.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= RADIUS)
+    return couples.union(linked.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= RADIUS))
 
 
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 3) -> DataFrame:
