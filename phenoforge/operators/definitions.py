@@ -152,25 +152,6 @@ def read_definitions_file(spark, path: str, validate: bool = True) -> DataFrame:
     return read_definitions(lines, validate)
 
 
-def definitions_to_json_frame(defs: DataFrame) -> DataFrame:
-    """Definitions with dotted keys in serialised order, ready for a JSON writer.
-
-    Use with ``ignoreNullFields=False`` so that absent ages are written as ``null``.
-    """
-    return defs.select(*[F.col(_col(k)).alias(k) for k in DEFINITION_KEYS])
-
-
-def write_definitions(defs: DataFrame, path: str, order_col: str = "ordinal") -> None:
-    """Write definitions as JSON lines, one object per definition with all 19 keys, in order."""
-    (
-        definitions_to_json_frame(defs.orderBy(order_col))
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("ignoreNullFields", "false")
-        .json(path)
-    )
-
-
 # ---------------------------------------------------------------------------------------------
 # Sheets of text cells
 # ---------------------------------------------------------------------------------------------
@@ -188,7 +169,8 @@ def check_sheet_header(columns: list[str]) -> None:
 
 
 def _sheet_cells(sheet: DataFrame) -> DataFrame:
-    """Add absent optional definition columns as null cells (absent counts as blank)."""
+    """Sheet columns under their underscore names, with absent optional ones as null cells (blank)."""
+    sheet = sheet.withColumnsRenamed({k: _col(k) for k in DEFINITION_KEYS})
     present = set(sheet.columns)
     missing = [_col(k) for k in DEFINITION_KEYS if _col(k) not in present]
     for c in missing:

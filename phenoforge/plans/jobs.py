@@ -18,6 +18,7 @@ from phenoforge.plans import refresh, sheets
 from phenoforge.plans import snapshot as snapshots
 from phenoforge.plans.workload import Workload
 from phenoforge.session import scratch_path, sized_lookup
+from phenoforge.sources.raw import RawTables
 from phenoforge.streaming import feeds
 from phenoforge.schemas import CONDITION, PROCEDURE
 
@@ -339,11 +340,13 @@ def build_snapshot(
     google_project: str = "",
     workspace_cdr: str = "",
     ancestry_source: str = "ancestry_preds",
+    ancestry_file: str | None = None,
 ) -> DataFrame:
     """Curate ``location`` into a snapshot under ``out_dir`` (a fresh folder below the checkpoint
-    root when not given); returns the row count of every written table."""
+    root when not given); returns the row count of every written table. The ancestry predictions are
+    read from the tab-separated ``ancestry_file`` if one is given."""
     out_dir = out_dir or scratch_path(spark, "snapshot")
-    raw = _w(spark, location).raw
+    raw = RawTables(spark, location, ancestry_file=ancestry_file)
     return snapshots.build_snapshot(
         spark, raw, out_dir, created_at_utc, google_project, workspace_cdr, ancestry_source
     )
@@ -359,6 +362,32 @@ def evaluate_phenotypes(spark: SparkSession, location: str, out_dir: str | None
     return evaluation.evaluate_phenotypes(spark, snap, w.definitions, f"{out_dir}/results")
 
 
+def evaluate_stored_snapshot(spark: SparkSession, snapshot_dir: str, definitions_file: str, out_dir: str, name: str = "phenotypes") -> DataFrame:
+    """Classify the definitions of a JSON-lines file over a snapshot built earlier, without the raw tables.
+
+    Writes ``<name>.tsv`` and ``<name>_counts.tsv`` under ``out_dir`` and returns the long status table.
+    """
+    snapshot = snapshots.open_snapshot(spark, snapshot_dir)
+    return evaluation.evaluate_phenotypes(spark, snapshot, defops.read_definitions_file(spark, definitions_file), out_dir, name)
+
+
+def snapshot_round_trip(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Write the curated tables, reopen them and count the rows that storage lost or altered."""
+    out_dir = out_dir or scratch_path(spark, "snapshot")
+    raw = _w(spark, location).raw
+    snapshots.build_snapshot(spark, raw, out_dir, "1970-01-01T00:00:00Z", export=False)
+    return snapshots.compare_with_views(spark, snapshots.curated_tables(raw), out_dir)
+
+
+def phenotype_matrix_wide(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Store the person x phenotype matrix as a table, check its TSV export against it, and return
+    each person's statuses in definition order."""
+    out_dir = (out_dir or scratch_path(spark, "matrix")).rstrip("/")
+    w = _w(spark, location)
+    matrix = report.phenotype_matrix(w.classification.status, evaluation.definition_order(w.classification))
+    return evaluation.statuses(evaluation.stored_matrix(spark, matrix, out_dir))
+
+
 # Hierarchy, estimates and imputation ------------------------------------------------------------------
 
 def concept_closure_from_relationships(spark: SparkSession, location: str) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from phenoforge.schemas import RAW_SCHEMAS
 
@@ -37,29 +38,43 @@ def read_raw_table(
     reads ``<namespace>.<name>`` from the catalog. An absent column is an error: read as nulls, it
     would turn cases into controls.
     """
-    schema = RAW_SCHEMAS[name]
     if fmt == "table":
         df = spark.read.table(f"{resolve_namespace(project, location)}.{name}")
     elif fmt == "parquet":
         df = spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
     else:
         df = spark.read.format(fmt).option("header", "true").load(f"{location.rstrip('/')}/{name}.{fmt}")
-    wanted = columns or [f.name for f in schema.fields]
-    types = {f.name: f.dataType for f in schema.fields}
+    return declared_columns(df, name, columns)
+
+
+def read_ancestry_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """The ancestry predictions from a headed, tab-separated file; list cells are written as ``[1.5, 2]``."""
+    return declared_columns(spark.read.options(sep="\t", header=True).csv(path), "ancestry_preds")
+
+
+def declared_columns(df: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
+    """The declared columns of table ``name`` (or ``columns``), cast to their declared types."""
+    types = {f.name: f.dataType for f in RAW_SCHEMAS[name].fields}
+    wanted = columns or list(types)
     absent = [c for c in wanted if c not in df.columns]
     if absent:
         raise ValueError(f"{name} has no column {', '.join(absent)}")
-    return df.select([F.col(c).cast(types[c]).alias(c) for c in wanted])
+    lists = {c for c in wanted if isinstance(types[c], ArrayType) and isinstance(df.schema[c].dataType, StringType)}
+    return df.select([(F.from_json(c, types[c]) if c in lists else F.col(c).cast(types[c])).alias(c) for c in wanted])
 
 
 @dataclass
 class RawTables:
-    """Lazily read raw tables of one location; each table is read at most once per instance."""
+    """Lazily read raw tables of one location; each table is read at most once per instance.
+
+    With ``ancestry_file``, the ancestry predictions come from that tab-separated file instead.
+    """
 
     spark: SparkSession
     location: str
     fmt: str = "parquet"
     project: str | None = None
+    ancestry_file: str | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
@@ -81,6 +96,8 @@ class RawTables:
 
     @property
     def ancestry_preds(self) -> DataFrame:
+        if self.ancestry_file:
+            return read_ancestry_tsv(self.spark, self.ancestry_file)
         return self.table("ancestry_preds")
 
     @property
