@@ -49,9 +49,14 @@ def keyed_definitions(defs: DataFrame, order: list[str] | None = None) -> DataFr
 
 @dataclass
 class Classification:
-    """The dense per-(definition, person) table and the inputs it was built from."""
+    """The dense per-(definition, person) table and the inputs it was built from.
+
+    ``with_case_event`` has the same columns, but only pairs with a case event. It is made from the
+    evidence alone, so selecting cases never expands persons over all definitions.
+    """
 
     dense: DataFrame
+    with_case_event: DataFrame
     params: DataFrame
     seeds: DataFrame
     concept_sets: DataFrame
@@ -151,19 +156,21 @@ def classify(
     expanded = persons.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_key)).alias("def_key"))
     if n_defs == 0:
         expanded = expanded.where(F.lit(False))
-    dense = _label(expanded.join(params, "def_key"), "ev", "")
+    hit = F.element_at("ev", F.col("def_key"))
+    dense = _label(expanded.join(params, "def_key"), hit, "").drop("ev")
+    found = persons.select("*", F.explode("ev").alias("def_key", "hit")).where("hit.first_case_date is not null")
+    with_case_event = _label(found.join(params, "def_key"), F.col("hit"), "").drop("ev", "ev_before", "hit")
     if compare_curated is not None:
-        dense = _label(dense, "ev_before", "before_")
-    return Classification(dense=dense, params=params, seeds=seeds, concept_sets=sets, n_definitions=n_defs)
+        dense = _label(dense, F.element_at("ev_before", F.col("def_key")), "before_").drop("ev_before")
+    return Classification(dense=dense, with_case_event=with_case_event, params=params, seeds=seeds, concept_sets=sets, n_definitions=n_defs)
 
 
 def _flag(e: Column, name: str) -> Column:
     return F.coalesce(e.getField(name), F.lit(False))
 
 
-def _label(dense: DataFrame, map_col: str, prefix: str) -> DataFrame:
-    """Add the step columns and ``status`` from one evidence map (a missing entry is no hit)."""
-    e = F.element_at(F.col(map_col), F.col("def_key"))
+def _label(pairs: DataFrame, e: Column, prefix: str) -> DataFrame:
+    """Add the step columns and ``status`` from the evidence ``e`` of each pair (null is no hit)."""
     included = ~(F.col("needs_uc") & ~_flag(e, "uc")) & ~(F.col("needs_up") & ~_flag(e, "up"))
     first_case = e.getField("first_case_date")
     age = ages_between(F.col("dob"), first_case)
@@ -177,7 +184,7 @@ def _label(dense: DataFrame, map_col: str, prefix: str) -> DataFrame:
         .otherwise(F.lit(None))
         .cast("int")
     )
-    out = dense.select(
+    return pairs.select(
         "*",
         included.alias(prefix + "included"),
         in_universe.alias(prefix + "in_universe"),
@@ -188,17 +195,16 @@ def _label(dense: DataFrame, map_col: str, prefix: str) -> DataFrame:
         ctrl_excl.alias(prefix + "ctrl_excl"),
         status.alias(prefix + "status"),
     )
-    return out.drop(map_col)
 
 
-# Selections from the dense table; each is a projection or filter, so all of them share one plan.
+# Selections from the classification: what needs a case event comes from the sparse pairs.
 
 def phenotype_universe(c: Classification) -> DataFrame:
     return c.dense.where("in_universe").select("phenotype_id", "person_id")
 
 
 def case_candidates(c: Classification) -> DataFrame:
-    return c.dense.where(F.col("in_universe") & F.col("first_case_date").isNotNull()).select(
+    return c.with_case_event.where("in_universe").select(
         "phenotype_id", "person_id", "first_case_date"
     )
 
@@ -208,13 +214,13 @@ def control_candidates(c: Classification) -> DataFrame:
 
 
 def age_at_first_case_event(c: Classification) -> DataFrame:
-    return c.dense.where(F.col("in_universe") & F.col("first_case_date").isNotNull()).select(
+    return c.with_case_event.where("in_universe").select(
         "phenotype_id", "person_id", "first_case_date", "age"
     )
 
 
 def phenotype_cases(c: Classification) -> DataFrame:
-    return c.dense.where(F.col("status") == 1).select("phenotype_id", "person_id", "age")
+    return c.with_case_event.where(F.col("status") == 1).select("phenotype_id", "person_id", "age")
 
 
 def phenotype_controls(c: Classification) -> DataFrame:
