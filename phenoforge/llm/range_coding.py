@@ -14,7 +14,7 @@ import zlib
 import numpy as np
 
 MAGIC = b"TOKR"
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024
 LOW = np.uint64(1 << 31)  # states stay in [2^31, 2^63) and move 32 bits at a time
 WORD = np.uint64(32)
 HEADER = "<4sBIIII"  # magic, bits, ids, blocks, symbols, words

@@ -27,6 +27,22 @@ def byte_letters() -> dict[int, str]:
     return {byte: chr(byte if byte in shown else next(rest)) for byte in range(256)}
 
 
+class PieceMemo(dict):
+    """Memo from a lower-cased piece to its packed ids: words that differ in case or marks share pieces."""
+
+    def __init__(self, model) -> None:
+        super().__init__()
+        self.model = model
+        self.letters = byte_letters()
+
+    def __missing__(self, piece: str) -> bytes:
+        spelled = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
+        packed = array.array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        if len(piece) <= 64:
+            self[piece] = packed
+        return packed
+
+
 class WordTokenizer(dict):
     """Memo from a word to its packed ids (little-endian unsigned 32-bit integers)."""
 
@@ -37,28 +53,27 @@ class WordTokenizer(dict):
         super().__init__()
         self.whole = Tokenizer.from_str(definition)
         self.whole.encode_special_tokens = True
-        self.model = self.whole.model
-        self.letters = byte_letters()
+        self.pieces = PieceMemo(self.whole.model)
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of a whole text; null counts as empty."""
         if len(self) > MEMO_WORDS:
             self.clear()
+        if len(self.pieces) > MEMO_WORDS:
+            self.pieces.clear()
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
     def __missing__(self, word: str) -> bytes:
-        if PLAIN.fullmatch(word):
-            ids = [token.id for piece in PIECES.findall(word.lower()) for token in self.model.tokenize(self.spelled(piece))]
+        if word.isascii() and word.isalpha():
+            packed = self.pieces[word.lower()]
+        elif word.isascii() or PLAIN.fullmatch(word):
+            packed = b"".join(map(self.pieces.__getitem__, PIECES.findall(word.lower())))
         else:
-            ids = self.whole.encode(word, add_special_tokens=False).ids
-        packed = array.array("I", ids).tobytes()
+            packed = array.array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= 64:
             self[word] = packed
         return packed
 
-    def spelled(self, piece: str) -> str:
-        return piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
-
 
 def word_tokenizer(definition: str) -> WordTokenizer:
     """The tokenizer of this Python process, kept from task to task."""
