@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import regex
@@ -30,6 +30,20 @@ MEMO_WORDS = 600_000
 MEMO_PAIRS = 1_000_000
 
 
+class PieceMemo(dict):
+    """Memo from a piece of the split to its packed ids: words with different marks around them share pieces."""
+
+    def __init__(self, encode_piece: Callable[[bytes], list[int]]) -> None:
+        super().__init__()
+        self.encode_piece = encode_piece
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("I", self.encode_piece(piece.encode("utf-8"))).tobytes()
+        if len(piece) <= 64:
+            self[piece] = ids
+        return ids
+
+
 class BytePairEncoder(dict):
     """Memo from a word, without the space before it, to the packed ids of space and word."""
 
@@ -43,6 +57,7 @@ class BytePairEncoder(dict):
             self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
         self.automaton.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.pieces = PieceMemo(self.encode_piece)
 
     def merged(self, data: bytes) -> list[int]:
         """The merges carried out one by one, lowest rank first; for short input only."""
@@ -92,7 +107,7 @@ class BytePairEncoder(dict):
         return chosen
 
     def packed(self, text: str) -> bytes:
-        return array("I", [t for piece in SPLIT.findall(text) for t in self.encode_piece(piece.encode("utf-8"))]).tobytes()
+        return b"".join(map(self.pieces.__getitem__, SPLIT.findall(text)))
 
     def __missing__(self, word: str) -> bytes:
         ids = self.packed(" " + word)
@@ -104,6 +119,8 @@ class BytePairEncoder(dict):
         """The ids of a text, packed as unsigned 32-bit integers; null counts as empty."""
         if not text:
             return b""
+        if len(self.pieces) > MEMO_WORDS:
+            self.pieces.clear()
         if LOOSE_SPACE.search(text):
             return self.packed(text)
         if len(self) > MEMO_WORDS:
