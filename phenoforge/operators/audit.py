@@ -88,12 +88,11 @@ def orphan_events(current: DataFrame, persons: DataFrame) -> DataFrame:
 def duplicate_event_rows(condition_occurrence: DataFrame, procedure_occurrence: DataFrame) -> DataFrame:
     """Occurrence ids with more than one raw row: exact reloads versus corrected versions.
 
-    Rows are hash-partitioned once on the id; both aggregation levels reuse that partitioning.
+    Rows are counted per id and load time, then per id, each time within the tasks before the shuffle.
     """
     events = unify_events(condition_occurrence, CONDITION).unionByName(unify_events(procedure_occurrence, PROCEDURE))
     per_version = (
-        events.repartition("domain", "occurrence_id")
-        .groupBy("domain", "occurrence_id", "etl_load_time")
+        events.groupBy("domain", "occurrence_id", "etl_load_time")
         .agg(
             F.count(F.lit(1)).alias("n"),
             # Rows of one (id, load time) are copies: any row's fields will do.

@@ -140,15 +140,14 @@ def standard_procedures(procedure_occurrence: DataFrame, concept: DataFrame) ->
 def latest_event_versions(condition_occurrence: DataFrame, procedure_occurrence: DataFrame) -> DataFrame:
     """Current version of every occurrence record of both tables, with version and row counts.
 
-    The raw rows are hash-partitioned once on the id; both aggregation levels (per load time, then
-    per id) reuse that partitioning, so the table is shuffled exactly once.
+    Rows are counted per id and load time, then per id. Each level sums within its tasks before the
+    shuffle, so a record that was loaded very often does not end up row by row in one task.
     """
     events = unify_events(condition_occurrence, CONDITION).unionByName(
         unify_events(procedure_occurrence, PROCEDURE)
     )
     per_version = (
-        events.repartition("domain", "occurrence_id")
-        .groupBy("domain", "occurrence_id", "etl_load_time")
+        events.groupBy("domain", "occurrence_id", "etl_load_time")
         .agg(
             F.count(F.lit(1)).alias("n"),
             # Rows of one (id, load time) are copies: any row's fields will do.
