@@ -1,6 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or up to one edited character.
 
-Two lines within one edit become equal once at most one character is deleted from each. So every line
+Exact repeats meet by the hash of the line, whatever its length. Near repeats are sought among longer
+lines only. Two lines within one edit become equal once at most one character is deleted from each. So every line
 emits all its variants with one character deleted as hashed keys, and equal keys meet in a shuffle.
 Lines whose first and second halves both occur nowhere else cannot have such a partner, and emit
 nothing. Everything here is DataFrame expressions.
@@ -13,28 +14,31 @@ from pyspark.sql import functions as F
 
 from phenoforge.llm.tables import staged
 
-# Shorter lines (headings, list marks, closing phrases) recur for good reason and always stay.
-MIN_CHARS = 20
+# One character makes a different line of a shorter one ("Part 1", "Part 2"): those repeat only exactly.
+MIN_CHARS_NEAR = 20
 WINDOW = 64  # characters that are spelled out around a deletion; what lies outside is hashed once
 PLACE = ("doc_id", "text_key", "line_no")
 
 
 def text_lines(documents: DataFrame, *more: str) -> DataFrame:
-    """Lines of ``MIN_CHARS`` and more: place, normalised ``line`` and its hash ``h``."""
+    """Lines that are not blank: place, normalised ``line`` and its hash ``h``."""
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines"), *more)
     lines = keyed.select("doc_id", "text_key", *more, F.posexplode("lines").alias("line_no", "line"))
-    lines = lines.withColumn("line", F.lower(F.btrim("line"))).where(F.char_length("line") >= MIN_CHARS)
+    lines = lines.withColumn("line", F.lower(F.btrim("line"))).where("line <> ''")
     return lines.withColumn("h", F.xxhash64("line"))
 
 
 def half_keys() -> Column:
-    """Hashes of both halves of a line, also as a line that is one character shorter has them."""
+    """Hashes of both halves of a line, also as a line that is one character shorter has them.
+
+    Null for lines under ``MIN_CHARS_NEAR`` characters, which take no part in the search for near repeats.
+    """
     n = F.char_length("line")
     halves = []
     for size in (F.floor(n / 2), F.floor((n - 1) / 2)):
         size = size.cast("int")
         halves += [F.xxhash64(F.lit(0), size, F.left("line", size)), F.xxhash64(F.lit(1), size, F.right("line", size))]
-    return F.array_distinct(F.array(*halves))
+    return F.when(n >= MIN_CHARS_NEAR, F.array_distinct(F.array(*halves)))
 
 
 def deletion_variants(lines: DataFrame) -> DataFrame:
@@ -115,9 +119,9 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Earlier means a smaller ``doc_id`` (null first), then an earlier line. Lines are compared in lower
     case without surrounding white space, and count as repeated up to one inserted, deleted or
-    exchanged character. Lines under ``MIN_CHARS`` characters stay. A document whose lines all repeat
-    is left with an empty text; a null text stays null. Rows equal in id and text count as one document,
-    and each of them is treated alike.
+    exchanged character; lines under ``MIN_CHARS_NEAR`` characters only if they are equal. Blank lines stay.
+    A document whose lines all repeat is left with an empty text; a null text stays null. Rows equal in
+    id and text count as one document, and each of them is treated alike.
     """
     packed = documents.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"))
     joined = with_places(packed, repeated_lines(documents), "left")
