@@ -16,6 +16,7 @@ from phenoforge.llm.tables import staged
 
 # One character makes a different line of a shorter one ("Part 1", "Part 2"): those repeat only exactly.
 MIN_CHARS_NEAR = 20
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 WINDOW = 64  # characters that are spelled out around a deletion; what lies outside is hashed once
 PLACE = ("doc_id", "text_key", "line_no")
 
@@ -24,7 +25,7 @@ def text_lines(documents: DataFrame, *more: str) -> DataFrame:
     """Lines that are not blank: place, normalised ``line`` and its hash ``h``."""
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines"), *more)
     lines = keyed.select("doc_id", "text_key", *more, F.posexplode("lines").alias("line_no", "line"))
-    lines = lines.withColumn("line", F.lower(F.btrim("line"))).where("line <> ''")
+    lines = lines.withColumn("line", F.lower(F.btrim("line", F.lit(WHITE_SPACE)))).where("line <> ''")
     return lines.withColumn("h", F.xxhash64("line"))
 
 
