@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from phenoforge.llm.jobs import tokenizer_file
 from phenoforge.llm.language_id import fit_languages, keep_known_languages
 from phenoforge.llm.line_dedup import remove_repeated_lines
-from phenoforge.llm.packing import pack_documents
+from phenoforge.llm.packing import join_sequences, pack_documents
 from phenoforge.llm.secret_scan import mask_secrets
 from phenoforge.llm.simhash import one_of_each_group
 from phenoforge.llm.tables import read_table, staged
@@ -38,9 +38,9 @@ def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mask_secrets(docs)
 
 
-def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in training sequences of 2048 tokens."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the tokens of all documents into training sequences of at most 2048."""
+    return join_sequences(pack_documents(docs, tokenizer_file("word_bpe_49k.json")))
 
 
 STAGES = [
@@ -48,12 +48,12 @@ STAGES = [
     ("unrepeated lines", unrepeated_lines),
     ("distinct documents", distinct_documents),
     ("masked secrets", masked_secrets),
-    ("packed documents", packed_documents),
+    ("packed sequences", packed_sequences),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table ``documents``; returns the places of the packed documents."""
+    """All stages over the table ``documents``; returns the packed sequences."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))

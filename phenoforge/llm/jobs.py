@@ -70,8 +70,9 @@ def quality_rules_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in training sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=0, capacity=2048)
+    """Every document's place in training sequences of 2048 tokens, with a digest of the ids there."""
+    placed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=0, capacity=2048)
+    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,6 @@ place from its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 
@@ -23,8 +22,8 @@ from phenoforge.llm.tables import map_texts, staged, with_computed
 from phenoforge.llm.word_tokens import word_tokenizer
 
 LEVELS = 192  # steps in which the fit sees lengths
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, shard int, nth long"
-PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary, shard int, nth long"
+PLACED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -161,7 +160,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[at : at + 4 * capacity]
                 length = len(part) // 4
-                yield doc_id, piece, at // 4, length, zlib.crc32(part), shard, seen[length]
+                yield doc_id, piece, at // 4, length, part, shard, seen[length]
                 seen[length] += 1
 
     return map_texts(documents, pieces, PIECES)
@@ -171,7 +170,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capaci
     """Place every piece of every document in a sequence of at most ``capacity`` ids.
 
     Returns a row per piece: ``doc_id``, ``piece``, ``start`` (ids of its document before it),
-    ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``. A null text counts as empty and so is one
+    ``length``, ``ids`` (unsigned 32-bit little-endian), ``sequence_id`` and ``offset``, the place of its first
+    id in the sequence. ``join_sequences`` makes the sequences of them. A null text counts as empty and so is one
     ``end_id``. Repeated ``doc_id`` values are packed as documents of their own. No rows in, no rows out.
     """
     pieces = staged(token_pieces(documents, tokenizer, end_id, capacity), "token-pieces")
@@ -190,5 +190,16 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capaci
         slot = np.searchsorted(slots["key"], (batch.column("length").to_numpy() << 48) + rank, side="right") - 1
         return [slots["sequence"][slot] + rank - slots["rank"][slot], slots["offset"][slot]]
 
-    columns = ("doc_id", "piece", "start", "length", "ids_crc32", "rank")
+    columns = ("doc_id", "piece", "start", "length", "ids", "rank")
     return with_computed(ranked.select(*columns), place, "sequence_id long, offset long").drop("rank")
+
+
+def join_sequences(placed: DataFrame) -> DataFrame:
+    """The packed sequences, one row each: ``sequence_id``, ``ids``, and ``pieces`` in their order.
+
+    ``pieces`` says which ids are whose: ``offset``, ``length``, ``doc_id``, ``piece`` and ``start``.
+    """
+    whole = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids")))
+    sequences = placed.groupBy("sequence_id").agg(whole.alias("parts"))
+    ids = F.unhex(F.array_join(F.transform("parts", lambda part: F.hex(part["ids"])), ""))
+    return sequences.select("sequence_id", ids.alias("ids"), F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"))
