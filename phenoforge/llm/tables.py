@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from phenoforge.session import scratch_path
 
+ROW = "row__"
+
 
 def kept_in_process(key: str, make: Callable[[], object]) -> object:
     """A value that later tasks of the same Python worker use again, such as a loaded tokenizer.
@@ -31,6 +33,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a number of its own for every row (``ROW``). Stage it where the numbers are read twice."""
+    return df.withColumn(ROW, F.monotonically_increasing_id())
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
 
