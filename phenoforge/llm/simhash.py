@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phenoforge.llm.components import connected_components
-from phenoforge.llm.tables import map_texts, staged
+from phenoforge.llm.tables import ROW, map_texts, numbered, staged
 
 SEED = 42
 BITS = 64
@@ -47,15 +47,15 @@ def fingerprint(text: str | None, words_per_shingle: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * ones > n, bitorder="little").tobytes(), "little")
 
 
-def fingerprints(documents: DataFrame, words_per_shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long."""
+def fingerprints(documents: DataFrame, words_per_shingle: int = 3, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The long columns ``keys`` and ``bits``, the fingerprint as a signed long."""
 
     def rows_of(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for doc_id, text in rows:
+        for *names, text in rows:
             bits = fingerprint(text, words_per_shingle)
-            yield doc_id, bits - (1 << BITS) if bits >> (BITS - 1) else bits
+            yield *names, bits - (1 << BITS) if bits >> (BITS - 1) else bits
 
-    return map_texts(documents, rows_of, "doc_id long, bits long")
+    return map_texts(documents, rows_of, "".join(f"{key} long, " for key in keys) + "bits long", (*keys, "text"))
 
 
 def signed(value: int) -> int:
@@ -99,6 +99,12 @@ def near_links(prints: DataFrame) -> DataFrame:
     return couples.union(linked.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= RADIUS))
 
 
+def linked_prints(distinct: DataFrame) -> DataFrame:
+    """The distinct fingerprints (``bits``) with ``component``, equal for those that are linked."""
+    parts = connected_components(near_links(distinct.select("bits")))
+    return distinct.join(parts, distinct.bits == parts.node, "left").withColumn("component", F.coalesce("component", "bits")).drop("node")
+
+
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most three bits.
 
@@ -109,10 +115,7 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 3) -> DataFra
     """
     prints = staged(fingerprints(documents, words_per_shingle), "fingerprints")
     distinct = staged(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
-    parts = connected_components(near_links(distinct.select("bits")))
-    joined = distinct.join(parts, distinct.bits == parts.node, "left").select(
-        "bits", "first_id", F.coalesce("component", "bits").alias("component")
-    )
+    joined = linked_prints(distinct)
     named = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = joined.join(named, "component").select("bits", "component_id")
     return prints.join(groups, "bits").select(
@@ -121,10 +124,13 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 3) -> DataFra
 
 
 def one_of_each_group(documents: DataFrame, words_per_shingle: int = 3) -> DataFrame:
-    """The documents without near copies: of each group, only the one with the smallest ``doc_id`` stays.
+    """The documents without near copies: of each group, exactly one row stays.
 
-    A ``doc_id`` that repeats stays once for each of its rows.
+    It is a row with the smallest ``doc_id``; one without an id stays only if the whole group has none.
     """
-    groups = near_duplicates(documents, words_per_shingle)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti")
+    rows = staged(numbered(documents), "numbered-documents")
+    prints = fingerprints(rows, words_per_shingle, ("doc_id", ROW))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first")
+    distinct = staged(prints.groupBy("bits").agg(first), "distinct-prints")
+    kept = linked_prints(distinct).groupBy("component").agg(F.min("first").alias("first")).select(f"first.{ROW}")
+    return rows.join(kept, ROW, "left_semi").select(*(F.col(f"`{c}`") for c in documents.columns))
