@@ -4,6 +4,9 @@ A document's letter sequences are taken as drawn from a mixture of languages. Ex
 maximisation estimates the share of each language; a language counts only if it raises the
 likelihood by more than a penalty. Every language is described by how often it uses each sequence
 of three bytes, hashed into a table of fixed size and counted over all labelled texts.
+
+Shares only compare the known languages with each other. Whether a text is in any of them shows in how
+much likelier they make it than the same letters in random order.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from phenoforge.llm.tables import map_texts, with_computed
 
 UNKNOWN = "und"
 GRAM_BITS = 15
+GRAMS = 1 << GRAM_BITS
 SMOOTHING = 0.5
 ROUNDS = 12
 PENALTY = 0.5  # times the logarithm of the number of sequences, for each further language
@@ -26,15 +30,23 @@ PENALTY = 0.5  # times the logarithm of the number of sequences, for each furthe
 LETTERS = np.array([b if 97 <= b <= 122 or b >= 128 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)], dtype=np.uint32)
 
 
-def grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed three-byte sequences of a text and how often each occurs."""
+def letters(text: str) -> np.ndarray:
+    """The bytes of a text as sequences are counted, with a space at both ends."""
     codes = LETTERS[np.frombuffer(text.lower().encode("utf-8", "replace"), dtype=np.uint8)]
     gap = codes == 32
     codes = codes[~(gap & np.append(False, gap[:-1]))]
-    codes = np.concatenate(([32], codes, [32])).astype(np.uint32)
-    hashed = ((codes[:-2] * 65536 + codes[1:-1] * 256 + codes[2:]) * np.uint32(2654435761)) >> np.uint32(32 - GRAM_BITS)
-    if len(hashed) > 1 << GRAM_BITS:
-        counts = np.bincount(hashed, minlength=1 << GRAM_BITS)
+    return np.concatenate(([32], codes, [32])).astype(np.uint32)
+
+
+def gram_hash(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    return ((a * 65536 + b * 256 + c) * np.uint32(2654435761)) >> np.uint32(32 - GRAM_BITS)
+
+
+def grams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed three-byte sequences of a text's ``letters`` and how often each occurs."""
+    hashed = gram_hash(codes[:-2], codes[1:-1], codes[2:])
+    if len(hashed) > GRAMS:
+        counts = np.bincount(hashed, minlength=GRAMS)
         kinds = np.flatnonzero(counts)
         return kinds, counts[kinds]
     return np.unique(hashed, return_counts=True)
@@ -45,14 +57,20 @@ def has_letter(text: str | None) -> bool:
 
 
 def count_grams(labelled: DataFrame) -> DataFrame:
-    """``lang, gram, n`` over all texts with a language; counted within each task before the shuffle."""
+    """``lang, gram, n`` over all texts with a language; counted within each task before the shuffle.
+
+    Numbers from ``GRAMS`` on count single bytes.
+    """
 
     def count(rows: Iterable[tuple]) -> Iterator[tuple]:
         totals: dict[str, np.ndarray] = {}
         for lang, text in rows:
             if has_letter(text):
-                kinds, counts = grams(text)
-                totals.setdefault(lang, np.zeros(1 << GRAM_BITS, dtype=np.int64))[kinds] += counts
+                codes = letters(text)
+                kinds, counts = grams(codes)
+                total = totals.setdefault(lang, np.zeros(GRAMS + 256, dtype=np.int64))
+                total[kinds] += counts
+                total[GRAMS:] += np.bincount(codes, minlength=256)
         for lang, total in totals.items():
             for gram in np.flatnonzero(total).tolist():
                 yield lang, gram, int(total[gram])
@@ -61,17 +79,35 @@ def count_grams(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def shuffled_letters(counts: np.ndarray) -> np.ndarray:
+    """The chance of every hashed sequence if bytes with these counts come in random order.
+
+    Half of the weight is spread evenly, for bytes that were never seen.
+    """
+    kinds = np.flatnonzero(counts).astype(np.uint32)
+    chance = counts[kinds] / counts.sum()
+    table = np.zeros(GRAMS)
+    for first, weight in zip(kinds, chance):
+        pairs = weight * chance[:, None] * chance
+        table += np.bincount(gram_hash(first, kinds[:, None], kinds).ravel(), pairs.ravel(), minlength=GRAMS)
+    return (table + 1 / GRAMS) / 2
+
+
 class LanguageModel:
     """Log probabilities of the sequences in each language, and the mixture estimate for a text."""
 
     def __init__(self, langs: list[str], counts: np.ndarray) -> None:
         self.langs = langs
-        smoothed = counts + SMOOTHING
-        self.chances = smoothed / smoothed.sum(axis=1, keepdims=True) if langs else smoothed
+        sequences = counts[:, :GRAMS]
+        totals = sequences.sum(axis=1, keepdims=True)
+        self.chances = (sequences + SMOOTHING) / (totals + SMOOTHING * GRAMS)
+        # Smoothed like the sequences, so that a language with few texts is not held to more than it can show.
+        random_order = np.array([shuffled_letters(row) for row in counts[:, GRAMS:]]).reshape(-1, GRAMS)
+        self.backgrounds = (totals * random_order + SMOOTHING) / (totals + SMOOTHING * GRAMS)
 
     def shares(self, text: str) -> np.ndarray:
         """The share of every language in a text that has letters; the shares add up to 1."""
-        kinds, counts = grams(text)
+        kinds, counts = grams(letters(text))
         chance = self.chances[:, kinds]
         total, logs = counts.sum(), np.log(chance) @ counts
         best = int(logs.argmax())
@@ -88,6 +124,18 @@ class LanguageModel:
         out[chosen] = self.mixture(chance[chosen], counts)[0] if len(chosen) > 1 else 1.0
         return out
 
+    def explained(self, text: str | None) -> float:
+        """How much likelier the languages of a text make it than their letters in random order.
+
+        The mean logarithm per sequence; minus infinity without letters or known languages.
+        """
+        if not self.langs or not has_letter(text):
+            return -np.inf
+        shares = self.shares(text)
+        kinds, counts = grams(letters(text))
+        gain = np.log(shares @ self.chances[:, kinds]) - np.log(shares @ self.backgrounds[:, kinds])
+        return float(gain @ counts / counts.sum())
+
     @staticmethod
     def mixture(chance: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
         """Expectation maximisation of the weights; returns them and the log likelihood."""
@@ -102,7 +150,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from ``text`` and ``lang``. The driver gets one table of fixed size per language."""
     rows = count_grams(labelled).toPandas()
     langs = sorted(rows["lang"].unique())
-    counts = np.zeros((len(langs), 1 << GRAM_BITS))
+    counts = np.zeros((len(langs), GRAMS + 256))
     counts[np.searchsorted(langs, rows["lang"]) if langs else [], rows["gram"].to_numpy(dtype=int)] = rows["n"]
     return LanguageModel(langs, counts)
 
@@ -130,10 +178,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return map_texts(documents, identify, "doc_id long, lang_pred string, score double, languages array<string>")
 
 
-def keep_known_languages(documents: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
-    """The same columns, without documents of no language or whose main language has less than ``min_share``."""
+def keep_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The same columns, without documents that the known languages explain no better than random letters.
+
+    A document may mix any number of known languages.
+    """
 
-    def share(batch: pa.RecordBatch) -> list[list[float]]:
-        return [[main_language(model, text)[1] for text in batch.column("text").to_pylist()]]
+    def explained(batch: pa.RecordBatch) -> list[list[float]]:
+        return [list(map(model.explained, batch.column("text").to_pylist()))]
 
-    return with_computed(documents, share, "main_share__ double").where(F.col("main_share__") >= min_share).drop("main_share__")
+    return with_computed(documents, explained, "explained__ double").where("explained__ > 0").drop("explained__")
