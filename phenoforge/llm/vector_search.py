@@ -134,7 +134,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, vector: str = "em
             continue
         ids, queries = part["vec_id"].to_numpy(), np.array(part["vector"].tolist(), dtype=float)
         search = search_block(ids, queries, dimensions, k)
-        part_found = index.mapInArrow(search, "query_id long, vec_id long, score double")
+        # Written before the next block is fetched, so that only one block of queries is in memory.
+        part_found = staged(index.mapInArrow(search, "query_id long, vec_id long, score double"), "nearest-of-block")
         found = part_found if found is None else found.union(part_found)
     if found is None:
         return spark.createDataFrame([], schema)
