@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenoforge.llm import byte_bpe, language_id, line_dedup, packing, quality_rules, quality_score, secret_scan, simhash, token_files, vector_search
+from phenoforge.llm import byte_bpe, language_id, line_dedup, packing, quality_rules, quality_score, secret_scan, simhash, token_alignment, token_files, vector_search
 from phenoforge.llm.tables import read_table
 from phenoforge.session import scratch_path
 
@@ -18,6 +18,12 @@ def tokenizer_file(name: str) -> str:
         return file.read()
 
 
+def tokenizer_bytes(name: str) -> bytes:
+    """The same for files that are not text."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def remainder(by: int):
     """The crc32 of a document's id, written as text, modulo ``by``: how examples are split."""
     return F.crc32(F.col("doc_id").cast("string")) % by
@@ -88,3 +94,10 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.scan_secrets(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", *counts, F.sha2(secret_scan.listed(base), 256).alias("base_sha256"), secret_scan.listed(spans).alias("spans")
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer cover each document, with a digest of their groups."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_bytes("piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.align_tokens(read_table(spark, folder, "documents"), *files).withColumn("groups_sha256", digest).drop("groups")
