@@ -15,7 +15,7 @@ from phenoforge.llm.token_alignment import align_tokens
 # Made up: white space of many kinds, letters that only one tokenizer spells, and strings of special tokens.
 ODD = [
     None, "", " ", "\n", "a ", "  a", "a\n b", "a\n  b", "a\t b\x85c d", "x \n\ny", "a▁b", "<0x0A></s><|endoftext|> <s>",
-    "ÉTÉ \U0001F600 naïve", "a\x1c b", "a" * 3000, "one two three", "one two three", "can't  won't",
+    "ÉTÉ \U0001F600 naïve", "a\x1c b", "a" * 3000, "one two three", "one two three", "can't  won't", "a\0 b c", " " * 3000 + "x",
 ]
 
 
