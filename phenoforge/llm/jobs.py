@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenoforge.llm import byte_bpe, language_id, line_dedup, packing, quality_rules, quality_score, secret_scan, simhash, token_alignment, token_files, vector_search
+from phenoforge.llm import byte_bpe, language_id, license_scan, line_dedup, packing, quality_rules, quality_score, secret_scan, simhash, token_alignment, token_files, vector_search
 from phenoforge.llm.tables import read_table
 from phenoforge.session import scratch_path
 
@@ -101,3 +101,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_bytes("piece_bpe_32k.model")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return token_alignment.align_tokens(read_table(spark, folder, "documents"), *files).withColumn("groups_sha256", digest).drop("groups")
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents")).drop("licenses")
