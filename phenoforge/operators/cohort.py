@@ -32,7 +32,7 @@ from phenoforge.operators.concepts import concept_seeds, expand_concept_sets
 from phenoforge.operators.definitions import TYPED_COLUMNS
 from phenoforge.operators.occurrence import first_dates, on_concepts
 from phenoforge.schemas import CONDITION, PROCEDURE
-from phenoforge.session import DEFAULT_BROADCAST_ROWS, sized_lookup
+from phenoforge.session import DEFAULT_BROADCAST_ROWS, cut_lineage, sized_lookup
 
 
 def keyed_definitions(defs: DataFrame, order: list[str] | None = None) -> DataFrame:
@@ -126,6 +126,7 @@ def classify(
     procedure_descendants: DataFrame,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     compare_curated: DataFrame | None = None,
+    keep_evidence: bool = False,
 ) -> Classification:
     """Classify every person of ``base`` for every definition of ``defs`` in one plan.
 
@@ -135,7 +136,8 @@ def classify(
     columns are carried too. ``curated`` holds the current standard events of both domains in
     the shared shape. With ``compare_curated``, a second labelling from those events is added as
     ``status_before`` in the same pass, so two snapshots are compared without joining two dense
-    tables.
+    tables. With ``keep_evidence`` the evidence of each person is stored first: reading the result
+    several times then reads the events once.
     """
     keyed = keyed_definitions(defs)
     seeds = concept_seeds(keyed, crosswalk)
@@ -152,6 +154,8 @@ def classify(
     persons = base.join(evidence_by_person(curated, sets_keyed, "ev"), "person_id", "left")
     if compare_curated is not None:
         persons = persons.join(evidence_by_person(compare_curated, sets_keyed, "ev_before"), "person_id", "left")
+    if keep_evidence:
+        persons = cut_lineage(persons)
     last_key = F.lit(max(n_defs, 1) - 1).cast("bigint")
     expanded = persons.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_key)).alias("def_key"))
     if n_defs == 0:

@@ -111,9 +111,15 @@ class Workload:
     def classification(self) -> cohort.Classification:
         return self.classify(self.definitions)
 
-    def classify_with_base(self, base: DataFrame) -> cohort.Classification:
+    def classify_with_base(self, base: DataFrame, keep_evidence: bool = False) -> cohort.Classification:
         return cohort.classify(
-            self.definitions, base, self.curated, self.crosswalk, self.condition_descendants, self.procedure_descendants
+            self.definitions,
+            base,
+            self.curated,
+            self.crosswalk,
+            self.condition_descendants,
+            self.procedure_descendants,
+            keep_evidence=keep_evidence,
         )
 
     def classify(self, defs: DataFrame, curated: DataFrame | None = None) -> cohort.Classification:

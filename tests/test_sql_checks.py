@@ -7,10 +7,10 @@ import os
 import pytest
 
 from phenoforge.operators import sql_check, sql_check_names
-from phenoforge.plans import jobs
+from phenoforge.plans import jobs, studies
 from tests.compare import assert_same, duck
 
-JOB_FOR = {name: getattr(jobs, name) for name in sql_check_names() if hasattr(jobs, name)}
+JOB_FOR = {name: getattr(module, name) for module in (jobs, studies) for name in sql_check_names() if hasattr(module, name)}
 JOB_FOR["evaluate_phenotypes"] = jobs.evaluate_phenotypes_status
 
 
