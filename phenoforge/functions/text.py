@@ -44,19 +44,33 @@ def is_decimal_number(col: Column | str) -> Column:
     return _c(col).rlike(DECIMAL_NUMBER)
 
 
-def concept_list_from_text(col: Column | str) -> Column:
-    """Typed concept-id list of a cell: null when any token is not all ASCII digits."""
+def is_concept_id(token: Column) -> Column:
+    """All ASCII digits, and small enough for a 64-bit id."""
+    return is_digits(token) & token.try_cast("bigint").isNotNull()
+
+
+def concept_list_from_text(col: Column | str, place: Column) -> Column:
+    """Typed concept-id list of a cell: null when any token is not all ASCII digits.
+
+    Digits that no 64-bit id can hold are an error that names the ``place``: a null list would silently widen
+    or empty the cohort.
+    """
     tokens = split_list(col)
-    all_digits = F.forall(tokens, lambda t: is_digits(t))
+    too_long = F.filter(tokens, lambda t: is_digits(t) & ~is_concept_id(t))
     ids = F.transform(tokens, lambda t: t.try_cast("bigint"))
-    ok = all_digits & F.forall(ids, lambda i: i.isNotNull())
-    return F.when(ok, ids)
+    message = F.concat(F.lit("Concept id too long in "), place, F.lit(": "), F.get(too_long, F.lit(0)))
+    return F.when(~F.forall(tokens, is_digits), F.lit(None)).when(F.size(too_long) > 0, F.raise_error(message)).otherwise(ids)
+
+
+def is_finite(number: Column) -> Column:
+    return ~F.isnan(number) & (F.abs(number) < float("inf"))
 
 
 def age_from_text(col: Column | str) -> Column:
-    """Age bound of a cell: the double value of a decimal number, else null."""
+    """Age bound of a cell: the double value of a finite decimal number, else null."""
     text = blank_to_null(col)
-    return F.when(is_decimal_number(text), text.try_cast("double"))
+    age = text.try_cast("double")
+    return F.when(is_decimal_number(text) & is_finite(age), age)
 
 
 def ages_between(start: Column | str, end: Column | str) -> Column:

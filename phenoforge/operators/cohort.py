@@ -14,14 +14,15 @@ role's expanded set (either domain unless stated)::
 
 Plan. Evidence is sparse: events are reduced to the first date per (domain, person, concept),
 joined to the concept sets, and folded into one row per (person, definition) of five flags and
-the first case date, then into one map per person. The dense persons x definitions table, which
-the status output is by definition, is only generated after the base universe has been joined to
-that map on ``person_id``: a generator expands each person over the definition keys and a
-broadcast join attaches the few per-definition parameters. The dense rows are never shuffled.
+the first case date, then into one map per person. A person without evidence for a definition gets
+the same label as every other such person. So counts need only the pairs with evidence and the number
+of base persons, and the matrix is read off each person's map. The dense persons x definitions table is
+generated, inside the tasks, only for results that consist of those pairs; it is never shuffled here.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,23 +50,62 @@ def keyed_definitions(defs: DataFrame, order: list[str] | None = None) -> DataFr
 
 @dataclass
 class Classification:
-    """The dense per-(definition, person) table and the inputs it was built from.
+    """Every base person's evidence for every definition, and the tables of labels read off it.
 
-    ``with_case_event`` has the same columns, but only pairs with a case event. It is made from the
-    evidence alone, so selecting cases never expands persons over all definitions.
+    All tables have the same columns: the person's, the definition's, and for each pair the steps of the
+    classification up to ``status``. After a comparison, each step also has a ``before_`` column.
     """
 
-    dense: DataFrame
-    with_case_event: DataFrame
+    base: DataFrame
+    persons: DataFrame
     params: DataFrame
     seeds: DataFrame
     concept_sets: DataFrame
     n_definitions: int
 
+    @property
+    def dense(self) -> DataFrame:
+        """One row for every definition and base person."""
+        last_key = F.lit(max(self.n_definitions, 1) - 1).cast("bigint")
+        expanded = self.persons.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_key)).alias("def_key"))
+        if self.n_definitions == 0:
+            expanded = expanded.where(F.lit(False))
+        pairs = expanded.join(self.params, "def_key")
+        for maps, prefix in self._maps:
+            pairs = _label(pairs, F.element_at(maps, F.col("def_key")), prefix)
+        return pairs.drop("ev", "ev_before")
+
+    @property
+    def seen(self) -> DataFrame:
+        """The pairs for which the person has any evidence."""
+        if len(self._maps) == 1:
+            hits = F.transform_values("ev", lambda _, now: F.struct(now.alias("ev")))
+        else:
+            both = (F.coalesce(maps, F.create_map().cast(self.persons.schema[maps].dataType)) for maps, _ in self._maps)
+            hits = F.map_zip_with(*both, lambda _, now, before: F.struct(now.alias("ev"), before.alias("ev_before")))
+        pairs = self.persons.select("*", F.explode(hits).alias("def_key", "hit")).join(self.params, "def_key")
+        for maps, prefix in self._maps:
+            pairs = _label(pairs, F.col("hit")[maps], prefix)
+        return pairs.drop("ev", "ev_before", "hit")
+
+    @property
+    def without_evidence(self) -> DataFrame:
+        """One row per definition: the label of every person who has no evidence for it."""
+        nothing = F.lit(None).cast(self.persons.schema["ev"].dataType.valueType)
+        return _label(self.params.withColumn("dob", F.lit(None).cast("date")), nothing, "").drop("dob")
+
+    @property
+    def with_case_event(self) -> DataFrame:
+        return self.seen.where("first_case_date is not null")
+
     @property
     def status(self) -> DataFrame:
         return self.dense.select("ordinal", "phenotype_id", "person_id", "ancestry", "status")
 
+    @property
+    def _maps(self) -> list[tuple[str, str]]:
+        return [(maps, prefix) for maps, prefix in (("ev", ""), ("ev_before", "before_")) if maps in self.persons.columns]
+
 
 def _evidence(first: DataFrame, sets: DataFrame) -> DataFrame:
     """Per (person_id, def_key): five hit flags and the first case date."""
@@ -156,29 +196,19 @@ def classify(
         persons = persons.join(evidence_by_person(compare_curated, sets_keyed, "ev_before"), "person_id", "left")
     if keep_evidence:
         persons = cut_lineage(persons)
-    last_key = F.lit(max(n_defs, 1) - 1).cast("bigint")
-    expanded = persons.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_key)).alias("def_key"))
-    if n_defs == 0:
-        expanded = expanded.where(F.lit(False))
-    hit = F.element_at("ev", F.col("def_key"))
-    dense = _label(expanded.join(params, "def_key"), hit, "").drop("ev")
-    found = persons.select("*", F.explode("ev").alias("def_key", "hit")).where("hit.first_case_date is not null")
-    with_case_event = _label(found.join(params, "def_key"), F.col("hit"), "").drop("ev", "ev_before", "hit")
-    if compare_curated is not None:
-        dense = _label(dense, F.element_at("ev_before", F.col("def_key")), "before_").drop("ev_before")
-    return Classification(dense=dense, with_case_event=with_case_event, params=params, seeds=seeds, concept_sets=sets, n_definitions=n_defs)
+    return Classification(base=base, persons=persons, params=params, seeds=seeds, concept_sets=sets, n_definitions=n_defs)
 
 
 def _flag(e: Column, name: str) -> Column:
     return F.coalesce(e.getField(name), F.lit(False))
 
 
-def _label(pairs: DataFrame, e: Column, prefix: str) -> DataFrame:
-    """Add the step columns and ``status`` from the evidence ``e`` of each pair (null is no hit)."""
-    included = ~(F.col("needs_uc") & ~_flag(e, "uc")) & ~(F.col("needs_up") & ~_flag(e, "up"))
+def label_steps(e: Column, definition: Callable[[str], Column]) -> dict[str, Column]:
+    """The steps up to ``status`` from the evidence ``e`` of a person (null is no hit) and a definition's values."""
+    included = ~(definition("needs_uc") & ~_flag(e, "uc")) & ~(definition("needs_up") & ~_flag(e, "up"))
     first_case = e.getField("first_case_date")
     age = ages_between(F.col("dob"), first_case)
-    age_ok = F.coalesce(age.isNotNull() & (age >= F.col("lo")) & (age <= F.col("hi")), F.lit(False))
+    age_ok = F.coalesce(age.isNotNull() & (age >= definition("lo")) & (age <= definition("hi")), F.lit(False))
     in_universe = included & ~_flag(e, "ue")
     case_excl, ctrl_excl = _flag(e, "cx"), _flag(e, "kx")
     status = (
@@ -188,17 +218,21 @@ def _label(pairs: DataFrame, e: Column, prefix: str) -> DataFrame:
         .otherwise(F.lit(None))
         .cast("int")
     )
-    return pairs.select(
-        "*",
-        included.alias(prefix + "included"),
-        in_universe.alias(prefix + "in_universe"),
-        first_case.alias(prefix + "first_case_date"),
-        age.alias(prefix + "age"),
-        age_ok.alias(prefix + "age_ok"),
-        case_excl.alias(prefix + "case_excl"),
-        ctrl_excl.alias(prefix + "ctrl_excl"),
-        status.alias(prefix + "status"),
-    )
+    return {
+        "included": included,
+        "in_universe": in_universe,
+        "first_case_date": first_case,
+        "age": age,
+        "age_ok": age_ok,
+        "case_excl": case_excl,
+        "ctrl_excl": ctrl_excl,
+        "status": status,
+    }
+
+
+def _label(pairs: DataFrame, e: Column, prefix: str) -> DataFrame:
+    """Add the steps of each pair, their names behind ``prefix``."""
+    return pairs.select("*", *(step.alias(prefix + name) for name, step in label_steps(e, F.col).items()))
 
 
 # Selections from the classification: what needs a case event comes from the sparse pairs.

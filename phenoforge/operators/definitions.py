@@ -15,8 +15,8 @@ from phenoforge.functions.text import (
     age_from_text,
     blank_to_null,
     concept_list_from_text,
-    is_decimal_number,
-    is_digits,
+    is_concept_id,
+    is_finite,
     split_list,
 )
 from phenoforge.schemas import AGE_KEYS, CONCEPT_LIST_KEYS, DEFINITION_KEYS, ICD_LIST_KEYS, LIST_KEYS
@@ -57,7 +57,8 @@ def parse_definition_lines(lines: DataFrame) -> DataFrame:
     """Parse ``(line_no, line)`` rows into typed definitions, without validating them.
 
     Blank lines are skipped. The result also carries ``_ok``: false for a non-blank line that is not
-    exactly one JSON object, lacks an id or a name, or gives a list or an age as something else.
+    exactly one JSON object, lacks an id or a name, or gives a list or an age as something else. An age must be finite:
+    every person is younger than a NaN.
     """
     nonblank = lines.where(blank_to_null(F.col("line")).isNotNull())
     parsed = nonblank.select(
@@ -81,7 +82,7 @@ def parse_definition_lines(lines: DataFrame) -> DataFrame:
     for key in AGE_KEYS:
         age = F.col("j").getField(key).try_cast("double")
         cols.append(age.alias(_col(key)))
-        sound &= _absent(key) | age.isNotNull()
+        sound &= (_absent(key) & age.isNull()) | is_finite(age)
     out = parsed.select(*cols, sound.alias("_sound"))
     named = F.col("phenotype_id").isNotNull() & F.col("phenotype_name").isNotNull()
     return out.withColumn("_ok", named & F.coalesce("_sound", F.lit(False))).drop("_sound")
@@ -188,9 +189,10 @@ def normalize_definitions(sheet: DataFrame) -> DataFrame:
     """Typed definitions from sheet cells: trimmed text, typed id lists, numeric ages.
 
     Keeps ``sheet_name`` and ``row_number`` and does not judge validity: a concept list with a bad
-    token is null, a bad age is null.
+    token is null, a bad age is null. A concept id too long for 64 bits is an error.
     """
     rows = kept_sheet_rows(sheet)
+    place = F.format_string("sheet %s, row %s", "sheet_name", F.col("row_number").cast("string"))
     cols: list[Column] = [
         F.col("sheet_name"),
         F.col("row_number"),
@@ -202,7 +204,7 @@ def normalize_definitions(sheet: DataFrame) -> DataFrame:
         if key in ICD_LIST_KEYS:
             cols.append(split_list(c).alias(c))
         else:
-            cols.append(concept_list_from_text(c).alias(c))
+            cols.append(concept_list_from_text(c, place).alias(c))
     for key in AGE_KEYS:
         cols.append(age_from_text(_col(key)).alias(_col(key)))
     return rows.select(*cols)
@@ -219,11 +221,11 @@ def validate_definitions(sheet: DataFrame) -> DataFrame:
     for key in DEFINITION_KEYS:
         c = _col(key)
         if key in CONCEPT_LIST_KEYS:
-            bad = F.exists(split_list(c), lambda t: ~is_digits(t))
+            bad = F.exists(split_list(c), lambda t: ~is_concept_id(t))
             checks.append(F.when(bad, F.struct(F.lit("Invalid concept id").alias("message"), F.lit(key).alias("column_name"))))
         elif key in AGE_KEYS:
             text = blank_to_null(c)
-            bad = text.isNotNull() & ~is_decimal_number(text)
+            bad = text.isNotNull() & age_from_text(c).isNull()
             checks.append(F.when(bad, F.struct(F.lit("Invalid age value").alias("message"), F.lit(key).alias("column_name"))))
     checks.append(
         F.when(

@@ -2,24 +2,52 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from phenoforge.operators.cohort import Classification
+from phenoforge.operators.cohort import Classification, label_steps
 from phenoforge.operators.curate import dated
 from phenoforge.schemas import MASK_BELOW, MASK_TEXT
 from phenoforge.session import sized_lookup
 
 
-def ancestry_counts(status: DataFrame) -> DataFrame:
-    """Cases and controls per definition and ancestry; a stratum with neither has no row."""
-    labelled = status.where(F.col("status").isNotNull())
-    return labelled.groupBy("ordinal", "phenotype_id", "ancestry").agg(
-        F.count_if(F.col("status") == 1).alias("ncases"),
-        F.count_if(F.col("status") == 0).alias("ncontrols"),
+def counted(c: Classification, measures: dict[str, Column], by: tuple[str, ...] = ()) -> DataFrame:
+    """For every definition and group of base persons, how many persons fulfil each measure.
+
+    A measure is a condition on the steps of the classification. Only pairs with evidence are counted one by
+    one. All other persons of a group share the definition's label without evidence, so their number is enough.
+    Returns the definition's columns, ``by``, the group's size ``n_base`` and the measures.
+    """
+    groups = c.base.groupBy(*by).agg(F.count(F.lit(1)).alias("n_base"))
+    sizes = json.dumps([r.asDict() for r in groups.collect()])  # one row for each ancestry and sex at most
+    seen = c.seen.groupBy("def_key", *by).agg(
+        F.count(F.lit(1)).alias("n_seen"), *(F.count_if(m).alias(f"seen_{name}") for name, m in measures.items())
     )
+    every = c.without_evidence.select(
+        *c.params.columns,
+        *(F.coalesce(m, F.lit(False)).alias(f"else_{name}") for name, m in measures.items()),
+        F.inline(F.from_json(F.lit(sizes), T.ArrayType(groups.schema))),
+    )
+    unseen = F.col("n_base") - F.coalesce("n_seen", F.lit(0))
+    totals = [
+        (F.coalesce(f"seen_{name}", F.lit(0)) + F.when(F.col(f"else_{name}"), unseen).otherwise(0)).alias(name) for name in measures
+    ]
+    return every.join(seen, ["def_key", *by], "left").select(*c.params.columns, *by, "n_base", *totals)
+
+
+def labelled_counts(c: Classification, *by: str) -> DataFrame:
+    """Cases and controls per definition and group; a group with neither has no row."""
+    counts = counted(c, {"ncases": F.col("status") == 1, "ncontrols": F.col("status") == 0}, by)
+    return counts.where("ncases + ncontrols > 0").select("ordinal", "phenotype_id", *by, "ncases", "ncontrols")
+
+
+def ancestry_counts(c: Classification) -> DataFrame:
+    return labelled_counts(c, "ancestry")
 
 
 def mask(col: str):
@@ -32,94 +60,66 @@ def masked_counts(counts: DataFrame) -> DataFrame:
     return counts.select("ordinal", "phenotype_id", "ancestry", mask("ncases").alias("ncases"), mask("ncontrols").alias("ncontrols"))
 
 
-def sex_counts(dense: DataFrame) -> DataFrame:
-    """Cases and controls per definition and sex at birth, small cells masked per cell.
-
-    The sex of every base person rides along in the dense table, so this is one more grouped
-    count over the same plan; a stratum with neither cases nor controls has no row.
-    """
-    labelled = dense.where(F.col("status").isNotNull())
-    counts = labelled.groupBy("ordinal", "phenotype_id", "sex_at_birth").agg(
-        F.count_if(F.col("status") == 1).alias("ncases"),
-        F.count_if(F.col("status") == 0).alias("ncontrols"),
-    )
-    return counts.select(
+def sex_counts(c: Classification) -> DataFrame:
+    """Cases and controls per definition and sex at birth, small cells masked per cell."""
+    return labelled_counts(c, "sex_at_birth").select(
         "ordinal", "phenotype_id", "sex_at_birth", mask("ncases").alias("ncases"), mask("ncontrols").alias("ncontrols")
     )
 
 
-def phenotype_matrix(status: DataFrame, phenotype_ids: list[str]) -> DataFrame:
-    """Wide table: one row per base person, one status column per definition, in the given order.
+def phenotype_matrix(c: Classification) -> DataFrame:
+    """Wide table: one row per base person, one status column per definition, in their order.
 
-    The id list is passed to ``pivot`` explicitly, which skips the value-discovery job and keeps
-    all-null columns.
+    Each person's evidence holds the whole row, so it is read off without a shuffle. The definitions' few
+    parameters travel as one constant.
     """
-    return status.groupBy("person_id").pivot("phenotype_id", phenotype_ids).agg(F.max("status"))
+    given = c.params.select("def_key", "phenotype_id", "needs_uc", "needs_up", "lo", "hi").orderBy("def_key")
+    rows = given.collect()
+    table = F.from_json(F.lit(json.dumps([r.asDict() for r in rows])), T.ArrayType(given.schema))
+    statuses = F.transform(table, lambda d: label_steps(F.element_at("ev", d["def_key"]), d.getField)["status"])
+    wide = c.persons.select("person_id", statuses.alias("statuses"))
+    return wide.select("person_id", *(F.get("statuses", F.lit(k)).alias(r.phenotype_id) for k, r in enumerate(rows)))
 
 
 def phenotype_summary(c: Classification) -> DataFrame:
     """Per definition: base, universe, case, control and unlabelled counts (zero rows kept)."""
-    agg = c.dense.groupBy("def_key").agg(
-        F.count(F.lit(1)).alias("n_base"),
-        F.count_if("in_universe").alias("n_universe"),
-        F.count_if(F.col("status") == 1).alias("n_cases"),
-        F.count_if(F.col("status") == 0).alias("n_controls"),
-    )
-    out = c.params.select("def_key", "ordinal", "phenotype_id").join(agg, "def_key", "left")
-
-    def z(name: str):
-        return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
-
-    return out.select(
-        "ordinal",
-        "phenotype_id",
-        z("n_base").alias("n_base"),
-        z("n_universe").alias("n_universe"),
-        z("n_cases").alias("n_cases"),
-        z("n_controls").alias("n_controls"),
-        (z("n_base") - z("n_cases") - z("n_controls")).alias("n_unlabelled"),
+    counts = counted(c, {"n_universe": F.col("in_universe"), "n_cases": F.col("status") == 1, "n_controls": F.col("status") == 0})
+    return counts.select(
+        "ordinal", "phenotype_id", "n_base", "n_universe", "n_cases", "n_controls", F.expr("n_base - n_cases - n_controls").alias("n_unlabelled")
     )
 
 
 def phenotype_attrition(c: Classification) -> DataFrame:
-    """Persons surviving each classification step, per definition, from one aggregation."""
-    cand = F.col("in_universe") & F.col("first_case_date").isNotNull()
-    ctrl_cand = F.col("in_universe") & F.col("first_case_date").isNull()
-    agg = c.dense.groupBy("def_key").agg(
-        F.count(F.lit(1)).alias("n_base"),
-        F.count_if("included").alias("n_included"),
-        F.count_if("in_universe").alias("n_universe"),
-        F.count_if(cand).alias("n_case_candidates"),
-        F.count_if(cand & ~F.col("age_ok")).alias("n_age_failed"),
-        F.count_if(cand & F.col("age_ok") & F.col("case_excl")).alias("n_case_excluded"),
-        F.count_if(F.col("status") == 1).alias("n_cases"),
-        F.count_if(ctrl_cand).alias("n_control_candidates"),
-        F.count_if(ctrl_cand & F.col("ctrl_excl")).alias("n_control_excluded"),
-        F.count_if(F.col("status") == 0).alias("n_controls"),
-    )
-    names = [
-        "n_base",
-        "n_included",
-        "n_universe",
-        "n_case_candidates",
-        "n_age_failed",
-        "n_case_excluded",
-        "n_cases",
-        "n_control_candidates",
-        "n_control_excluded",
-        "n_controls",
-    ]
-    out = c.params.select("def_key", "phenotype_id").join(agg, "def_key", "left")
-    return out.select("phenotype_id", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+    """Persons surviving each classification step, per definition."""
+    candidate = F.col("in_universe") & F.col("first_case_date").isNotNull()
+    control_candidate = F.col("in_universe") & F.col("first_case_date").isNull()
+    steps = {
+        "n_included": F.col("included"),
+        "n_universe": F.col("in_universe"),
+        "n_case_candidates": candidate,
+        "n_age_failed": candidate & ~F.col("age_ok"),
+        "n_case_excluded": candidate & F.col("age_ok") & F.col("case_excl"),
+        "n_cases": F.col("status") == 1,
+        "n_control_candidates": control_candidate,
+        "n_control_excluded": control_candidate & F.col("ctrl_excl"),
+        "n_controls": F.col("status") == 0,
+    }
+    return counted(c, steps).select("phenotype_id", "n_base", *steps)
 
 
 def person_label_profile(c: Classification) -> DataFrame:
     """Per base person: how many definitions label them case, control or neither."""
-    return c.dense.groupBy("person_id").agg(
-        F.count_if(F.col("status") == 1).cast("int").alias("n_case"),
-        F.count_if(F.col("status") == 0).cast("int").alias("n_control"),
-        F.count_if(F.col("status").isNull()).cast("int").alias("n_null"),
+    unlike = F.col("needs_uc") | F.col("needs_up")  # such a definition leaves persons without evidence unlabelled
+    seen = c.seen.groupBy("person_id").agg(
+        F.count_if(F.col("status") == 1).alias("n_case"), (F.count_if(F.col("status") == 0) - F.count_if(~unlike)).alias("more_controls")
+    )
+    controls_without_evidence = F.lit(c.params.where(~unlike).count())
+    profile = c.base.select("person_id").join(seen, "person_id", "left").select(
+        "person_id",
+        F.coalesce("n_case", F.lit(0)).cast("int").alias("n_case"),
+        (controls_without_evidence + F.coalesce("more_controls", F.lit(0))).cast("int").alias("n_control"),
     )
+    return profile.withColumn("n_null", (F.lit(c.n_definitions) - F.col("n_case") - F.col("n_control")).cast("int"))
 
 
 def prevalence_rollup(c: Classification) -> DataFrame:
@@ -128,15 +128,10 @@ def prevalence_rollup(c: Classification) -> DataFrame:
     Grouping sets (ancestry, sex), (ancestry), (sex) and () within each definition; a null in
     ``ancestry`` or ``sex_at_birth`` means "all".
     """
-    labelled = c.dense.where(F.col("status").isNotNull()).select("phenotype_id", "ancestry", "sex_at_birth", "status")
-    labelled.createOrReplaceTempView("_labelled_status")
-    out = labelled.sparkSession.sql(
-        """
-        SELECT phenotype_id, ancestry, sex_at_birth,
-               count_if(status = 1) AS n_cases, count_if(status = 0) AS n_controls
-        FROM _labelled_status
-        GROUP BY phenotype_id, GROUPING SETS ((ancestry, sex_at_birth), (ancestry), (sex_at_birth), ())
-        """
+    counts = labelled_counts(c, "ancestry", "sex_at_birth")
+    groups = (("ancestry", "sex_at_birth"), ("ancestry",), ("sex_at_birth",), ())
+    out = counts.groupingSets([[F.col(k) for k in ("phenotype_id", *g)] for g in groups], "phenotype_id", "ancestry", "sex_at_birth").agg(
+        F.sum("ncases").alias("n_cases"), F.sum("ncontrols").alias("n_controls")
     )
     return out.select(
         "phenotype_id",

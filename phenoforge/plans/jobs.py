@@ -139,17 +139,17 @@ def phenotype_status(spark: SparkSession, location: str) -> DataFrame:
 # Reports -------------------------------------------------------------------------------------------
 
 def ancestry_counts_unmasked(spark: SparkSession, location: str) -> DataFrame:
-    counts = report.ancestry_counts(_w(spark, location).classification.status)
+    counts = report.ancestry_counts(_w(spark, location).classification)
     return counts.select("phenotype_id", "ancestry", "ncases", "ncontrols")
 
 
 def ancestry_case_control_counts(spark: SparkSession, location: str) -> DataFrame:
-    return report.masked_counts(report.ancestry_counts(_w(spark, location).classification.status))
+    return report.masked_counts(report.ancestry_counts(_w(spark, location).classification))
 
 
 def sex_case_control_counts(spark: SparkSession, location: str) -> DataFrame:
     """Masked case and control counts per definition and sex at birth."""
-    return report.sex_counts(_w(spark, location).classification.dense)
+    return report.sex_counts(_w(spark, location).classification)
 
 
 def phenotype_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -218,7 +218,8 @@ def status_changes_since_cut(spark: SparkSession, location: str, cut=None) -> Da
         compare_curated=before,
     )
     changed = ~F.col("status").eqNullSafe(F.col("before_status"))
-    return c.dense.where(changed).select(
+    # Who has no evidence either way is labelled alike both times.
+    return c.seen.where(changed).select(
         "phenotype_id", "person_id", F.col("before_status").alias("status_before"), F.col("status").alias("status_after")
     )
 
@@ -384,7 +385,7 @@ def phenotype_matrix_wide(spark: SparkSession, location: str, out_dir: str | Non
     each person's statuses in definition order."""
     out_dir = (out_dir or scratch_path(spark, "matrix")).rstrip("/")
     w = _w(spark, location)
-    matrix = report.phenotype_matrix(w.classification.status, evaluation.definition_order(w.classification))
+    matrix = report.phenotype_matrix(w.classification)
     return evaluation.statuses(evaluation.stored_matrix(spark, matrix, out_dir))
 
 

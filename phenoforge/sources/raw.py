@@ -24,6 +24,14 @@ def resolve_namespace(project: str | None, dataset: str) -> str:
     return f"{project}.{dataset}"
 
 
+def open_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet", project: str | None = None) -> DataFrame:
+    """A table as its source has it: ``<location>/<name>.<fmt>``, or ``<namespace>.<name>`` for ``fmt='table'``."""
+    if fmt == "table":
+        return spark.read.table(f"{resolve_namespace(project, location)}.{name}")
+    path = f"{location.rstrip('/')}/{name}.{fmt}"
+    return spark.read.parquet(path) if fmt == "parquet" else spark.read.format(fmt).option("header", "true").load(path)
+
+
 def read_raw_table(
     spark: SparkSession,
     location: str,
@@ -34,17 +42,18 @@ def read_raw_table(
 ) -> DataFrame:
     """Read one raw table, keeping the declared columns (or ``columns``) by name.
 
-    ``fmt='parquet'`` (or any file format) reads ``<location>/<name>.<fmt>``; ``fmt='table'``
-    reads ``<namespace>.<name>`` from the catalog. An absent column is an error: read as nulls, it
-    would turn cases into controls.
+    An absent column is an error: read as nulls, it would turn cases into controls.
     """
-    if fmt == "table":
-        df = spark.read.table(f"{resolve_namespace(project, location)}.{name}")
-    elif fmt == "parquet":
-        df = spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
-    else:
-        df = spark.read.format(fmt).option("header", "true").load(f"{location.rstrip('/')}/{name}.{fmt}")
-    return declared_columns(df, name, columns)
+    return declared_columns(open_table(spark, location, name, fmt, project), name, columns)
+
+
+def read_sheet_file(spark: SparkSession, path: str, sheet_name: str, sep: str = "\t") -> DataFrame:
+    """One definition sheet from a headed file of text cells, under the file's own column names.
+
+    A sheet is small and its rows have an order, so one task reads it whole; ``row_number`` counts from the header.
+    """
+    rows = spark.read.options(sep=sep, header=True, multiLine=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False).csv(path).coalesce(1)
+    return rows.select(F.lit(sheet_name).alias("sheet_name"), (F.monotonically_increasing_id() + 2).cast("int").alias("row_number"), "*")
 
 
 def read_ancestry_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -114,7 +123,8 @@ class RawTables:
 
     @property
     def phenotype_sheet(self) -> DataFrame:
-        return self.table("phenotype_sheet")
+        """Under the source's own column names: which of them a sheet may have is for its readers to check."""
+        return open_table(self.spark, self.location, "phenotype_sheet", self.fmt, self.project)
 
     @property
     def phenotype_jsonl(self) -> DataFrame:

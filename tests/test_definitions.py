@@ -13,6 +13,7 @@ from phenoforge.operators.definitions import (
     read_definitions,
     validate_definitions,
 )
+from phenoforge.plans import jobs
 from phenoforge.schemas import DEFINITION_COLUMNS, RAW_SCHEMAS
 
 
@@ -41,13 +42,40 @@ def test_list_cells_keep_order_and_repeats_and_rows_without_id_and_name_drop(spa
     assert rows[0].case_min_age == 18.0
 
 
-@pytest.mark.parametrize("cell", ["-5", "100.0", "1;2", "1e3"])
+@pytest.mark.parametrize("cell", ["-5", "100.0", "1;2", "1e3", "99999999999999999999,100"])
 def test_bad_concept_tokens_are_reported(spark, cell):
     df = sheet(spark, {"phenotype_id": "P", "phenotype_name": "n", "case_cond": cell})
     faults = [(r.message, r.column_name) for r in validate_definitions(df).collect()]
     assert ("Invalid concept id", "case.cond") in faults
 
 
+def test_an_id_too_long_is_an_error_that_names_its_place(spark):
+    """A null list would lose the valid id beside it and turn cases into controls."""
+    df = sheet(spark, {"sheet_name": "heart", "phenotype_id": "P", "phenotype_name": "n", "case_cond": "99999999999999999999,100"})
+    with pytest.raises(Exception, match="too long in sheet heart, row 1: 99999999999999999999"):
+        normalize_definitions(df).collect()
+
+
+@pytest.mark.parametrize("cell", ["NaN", "1e999", "-1e999", "inf"])
+def test_an_age_must_be_finite(spark, cell):
+    df = sheet(spark, {"phenotype_id": "P", "phenotype_name": "n", "case_cond": "1", "case_max_age": cell})
+    assert [r.message for r in validate_definitions(df).collect()] == ["Invalid age value"]
+    for value in (cell, f'"{cell}"'):
+        with pytest.raises(DefinitionError, match="Invalid definition line 1"):
+            read_definitions(lines(spark, f'{{"phenotype_id": "P", "phenotype_name": "n", "case.max.age": {value}}}'))
+
+
+def test_the_header_of_the_source_is_checked(spark, scratch):
+    df = sheet(spark, {"phenotype_id": "P", "phenotype_name": "n", "case_cond": "1"})
+    for name, given in (("unknown", df.withColumn("notes", df.phenotype_id)), ("missing", df.drop("phenotype_name")), ("fewer", df.drop("case_proc"))):
+        given.write.parquet(f"{scratch}/{name}/phenotype_sheet.parquet")
+    with pytest.raises(DefinitionError, match="^Unknown columns: notes"):
+        jobs.convert_definition_sheets(spark, f"{scratch}/unknown")
+    with pytest.raises(DefinitionError, match="^Missing required columns: phenotype_name"):
+        jobs.convert_definition_sheets(spark, f"{scratch}/missing")
+    assert [r.ok for r in jobs.convert_definition_sheets(spark, f"{scratch}/fewer").collect()] == [True]
+
+
 def test_bad_age_and_row_checks_in_order(spark):
     df = sheet(
         spark,
