@@ -16,13 +16,17 @@ from phenoforge.schemas import MASK_BELOW, MASK_TEXT
 from phenoforge.session import sized_lookup
 
 
-def counted(c: Classification, measures: dict[str, Column], by: tuple[str, ...] = ()) -> DataFrame:
+CASES_AND_CONTROLS = {"ncases": "status = 1", "ncontrols": "status = 0"}
+
+
+def counted(c: Classification, measures: dict[str, Column | str], by: tuple[str, ...] = ()) -> DataFrame:
     """For every definition and group of base persons, how many persons fulfil each measure.
 
     A measure is a condition on the steps of the classification. Only pairs with evidence are counted one by
     one. All other persons of a group share the definition's label without evidence, so their number is enough.
     Returns the definition's columns, ``by``, the group's size ``n_base`` and the measures.
     """
+    measures = {name: F.expr(m) if isinstance(m, str) else m for name, m in measures.items()}
     groups = c.base.groupBy(*by).agg(F.count(F.lit(1)).alias("n_base"))
     sizes = json.dumps([r.asDict() for r in groups.collect()])  # one row for each ancestry and sex at most
     seen = c.seen.groupBy("def_key", *by).agg(
@@ -42,7 +46,7 @@ def counted(c: Classification, measures: dict[str, Column], by: tuple[str, ...]
 
 def labelled_counts(c: Classification, *by: str) -> DataFrame:
     """Cases and controls per definition and group; a group with neither has no row."""
-    counts = counted(c, {"ncases": F.col("status") == 1, "ncontrols": F.col("status") == 0}, by)
+    counts = counted(c, CASES_AND_CONTROLS, by)
     return counts.where("ncases + ncontrols > 0").select("ordinal", "phenotype_id", *by, "ncases", "ncontrols")
 
 
@@ -52,28 +56,28 @@ def ancestry_counts(c: Classification) -> DataFrame:
 
 def mask(col: str):
     """A count as decimal text, or ``<20`` for any count from 0 to 19."""
-    return F.when(F.col(col) < MASK_BELOW, F.lit(MASK_TEXT)).otherwise(F.col(col).cast("string"))
+    return F.when(F.col(col) < MASK_BELOW, F.lit(MASK_TEXT)).otherwise(F.col(col).cast("string")).alias(col)
 
 
 def masked_counts(counts: DataFrame) -> DataFrame:
     """Per-cell masking of small counts, as exported beside the matrix."""
-    return counts.select("ordinal", "phenotype_id", "ancestry", mask("ncases").alias("ncases"), mask("ncontrols").alias("ncontrols"))
+    return counts.select("ordinal", "phenotype_id", "ancestry", mask("ncases"), mask("ncontrols"))
 
 
 def sex_counts(c: Classification) -> DataFrame:
     """Cases and controls per definition and sex at birth, small cells masked per cell."""
     return labelled_counts(c, "sex_at_birth").select(
-        "ordinal", "phenotype_id", "sex_at_birth", mask("ncases").alias("ncases"), mask("ncontrols").alias("ncontrols")
+        "ordinal", "phenotype_id", "sex_at_birth", mask("ncases"), mask("ncontrols")
     )
 
 
-def phenotype_matrix(c: Classification) -> DataFrame:
+def phenotype_matrix(c: Classification, definitions: DataFrame | None = None) -> DataFrame:
     """Wide table: one row per base person, one status column per definition, in their order.
 
-    Each person's evidence holds the whole row, so it is read off without a shuffle. The definitions' few
+    ``definitions`` may be some rows of ``c.params``, under other ids. Each person's evidence holds the whole row, so it is read off without a shuffle. The definitions' few
     parameters travel as one constant.
     """
-    given = c.params.select("def_key", "phenotype_id", "needs_uc", "needs_up", "lo", "hi").orderBy("def_key")
+    given = (c.params if definitions is None else definitions).select("def_key", "phenotype_id", "needs_uc", "needs_up", "lo", "hi").orderBy("def_key")
     rows = given.collect()
     table = F.from_json(F.lit(json.dumps([r.asDict() for r in rows])), T.ArrayType(given.schema))
     statuses = F.transform(table, lambda d: label_steps(F.element_at("ev", d["def_key"]), d.getField)["status"])
