@@ -96,14 +96,16 @@ def stacked(column: pd.Series) -> np.ndarray:
 
 def isotonic(sums: list[tuple[float, float, float]]) -> tuple[np.ndarray, np.ndarray]:
     """Pool adjacent violators over bins of ``(count, labels, raw scores)`` in ascending score."""
+    # Half a label of each kind keeps the ends off 0 and 1. Added before pooling, it cannot upset the order.
+    total = sum(count for count, _, _ in sums)
     pools: list[list[float]] = []
     for count, labels, raw in sums:
-        pools.append([count, labels, raw])
+        share = count / total
+        pools.append([count + share, labels + share / 2, raw * (count + share) / count])
         while len(pools) > 1 and pools[-2][1] / pools[-2][0] >= pools[-1][1] / pools[-1][0]:
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last)]
-    # Half a label of each kind keeps the ends off 0 and 1.
-    return np.array([raw / n for n, _, raw in pools]), np.array([(labels + 0.5) / (n + 1) for n, labels, _ in pools])
+    return np.array([raw / n for n, _, raw in pools]), np.array([labels / n for n, labels, _ in pools])
 
 
 def fit_quality(examples: DataFrame) -> QualityModel:
