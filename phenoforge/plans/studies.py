@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from phenoforge.operators import cohort, contribution, curate, matching, rules, timelines
+from phenoforge.plans import history
 from phenoforge.plans.workload import Workload
 from phenoforge.schemas import CONDITION
+from phenoforge.session import scratch_path
 
 BOOLEAN_RULES = [
     "case.cond AND case.proc",
@@ -59,3 +61,14 @@ def condition_eras(spark: SparkSession, location: str, gap: int = 30) -> DataFra
     raw = Workload(spark, location).raw
     lasting = curate.current_events(raw.condition_occurrence, CONDITION, extra=["condition_end_date"])
     return timelines.condition_eras(curate.keep_standard(lasting, raw.concept, CONDITION), gap)
+
+
+def phenotype_label_history(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Every label with the yearly releases for which it held.
+
+    The history is kept below ``root`` (a fresh folder below the checkpoint root when not given); a later call
+    with the same ``root`` only adds the releases that are missing there.
+    """
+    root = root or scratch_path(spark, "label-history")
+    history.bring_up_to_date(Workload(spark, location), root)
+    return history.label_history(spark, root)
