@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from phenoforge.operators import cohort, contribution, curate, matching, rules, timelines
+from phenoforge.operators import cohort, cohort_sizes, contrast, contribution, curate, matching, report, rules, timelines
 from phenoforge.plans import history
 from phenoforge.plans.workload import Workload
 from phenoforge.schemas import CONDITION
@@ -72,3 +73,30 @@ def phenotype_label_history(spark: SparkSession, location: str, root: str | None
     root = root or scratch_path(spark, "label-history")
     history.bring_up_to_date(Workload(spark, location), root)
     return history.label_history(spark, root)
+
+
+def approx_cohort_sizes(spark: SparkSession, location: str, summaries_dir: str | None = None) -> DataFrame:
+    """Estimated sizes of every definition's case and exclusion sets per ancestry, from stored summaries.
+
+    The summaries are written to ``summaries_dir`` (a fresh folder below the checkpoint root when not given).
+    """
+    w = Workload(spark, location)
+    summaries_dir = summaries_dir or scratch_path(spark, "concept-summaries")
+    cohort_sizes.concept_summaries(w.curated, w.base).write.mode("overwrite").parquet(summaries_dir)
+    return cohort_sizes.approx_cohort_sizes(spark.read.parquet(summaries_dir), w.concept_sets)
+
+
+def case_comorbidities(spark: SparkSession, location: str) -> DataFrame:
+    """How often every other condition occurs among the cases and the controls of each definition."""
+    w = Workload(spark, location)
+    return contrast.case_comorbidities(w.classify_with_base(w.base, keep_evidence=True), w.curated_conditions)
+
+
+def covariate_balance(spark: SparkSession, location: str, components: int = 16) -> DataFrame:
+    """How cases and controls of each definition differ in age, sex and genetic principal components."""
+    w = Workload(spark, location)
+    pcs = [f"pc{k}" for k in range(1, components + 1)]
+    pca = report.person_pca(w.raw.ancestry_preds).select("person_id", *(F.get("pca_features", F.lit(k)).alias(pc) for k, pc in enumerate(pcs)))
+    male = (F.col("sex_at_birth") == "Male").cast("double").alias("male")
+    covariates = w.raw.cb_search_person.select("person_id", "age_at_consent", male).join(pca, "person_id", "left")
+    return contrast.covariate_balance(w.classify_with_base(w.base, keep_evidence=True), covariates, ["age_at_consent", "male", *pcs])

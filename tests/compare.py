@@ -69,10 +69,15 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rows_of(pdf)
 
 
+def same_value(a, b) -> bool:
+    """Equal, or two numbers that only rounding to nine places sets apart."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.1e-9)
+
+
 def assert_same(df, con, sql: str) -> None:
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(con, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
     assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
     for a, b in zip(s_rows, d_rows):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(map(same_value, a, b)), (a, b)
