@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phenoforge.llm.tables import map_texts, with_computed
+from phenoforge.llm.tables import hides_other_columns, map_texts, with_computed
 
 UNKNOWN = "und"
 GRAM_BITS = 15
@@ -178,10 +178,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return map_texts(documents, identify, "doc_id long, lang_pred string, score double, languages array<string>")
 
 
+@hides_other_columns
 def keep_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The same columns, without documents that the known languages explain no better than random letters.
 
-    A document may mix any number of known languages.
+    A document may mix any number of known languages. Null and empty texts, and those without a letter, are in
+    no language and go. Repeated rows are treated alike.
     """
 
     def explained(batch: pa.RecordBatch) -> list[list[float]]:

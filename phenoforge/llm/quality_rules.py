@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phenoforge.llm.tables import ROW, map_texts, numbered, staged, with_computed
+from phenoforge.llm.tables import ROW, hides_other_columns, map_texts, numbered, staged, with_computed
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
@@ -125,6 +125,7 @@ def apply_quality_rules(documents: DataFrame) -> DataFrame:
     return judge_documents(numbered(documents)).drop(ROW, "lost")
 
 
+@hides_other_columns
 def keep_by_quality_rules(documents: DataFrame) -> DataFrame:
     """The same columns of the documents that are kept, their texts without the lines that the host repeats."""
     rows = staged(numbered(documents), "numbered-documents")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phenoforge.llm.components import connected_components
-from phenoforge.llm.tables import ROW, map_texts, numbered, staged
+from phenoforge.llm.tables import ROW, hides_other_columns, map_texts, numbered, staged
 
 SEED = 42
 BITS = 64
@@ -123,6 +123,7 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 3) -> DataFra
     )
 
 
+@hides_other_columns
 def one_of_each_group(documents: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     """The documents without near copies: of each group, exactly one row stays.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import sys
 from collections.abc import Callable, Iterable, Iterator
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from phenoforge.session import scratch_path
 
 ROW = "row__"
+DOCUMENT = ("doc_id", "text", "lang", "source")
 
 
 def kept_in_process(key: str, make: Callable[[], object]) -> object:
@@ -38,6 +40,19 @@ def numbered(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW, F.monotonically_increasing_id())
 
 
+def hides_other_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a ``stage`` that returns the columns it got: columns that are not a document's own pass under
+    neutral names, so that they never meet a name that the stage uses inside."""
+
+    @functools.wraps(stage)
+    def run(documents: DataFrame, *args, **options) -> DataFrame:
+        names = documents.columns
+        neutral = [c if c in DOCUMENT else f"column {k}" for k, c in enumerate(names)]
+        return stage(documents.toDF(*neutral), *args, **options).toDF(*names)
+
+    return run
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
 
