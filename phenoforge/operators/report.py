@@ -64,6 +64,26 @@ def masked_counts(counts: DataFrame) -> DataFrame:
     return counts.select("ordinal", "phenotype_id", "ancestry", mask("ncases"), mask("ncontrols"))
 
 
+def shareable_counts(counts: DataFrame) -> DataFrame:
+    """Counts per definition and ancestry with their total (null ancestry), safe to publish together.
+
+    A small count could be recovered from the total if it alone were hidden. So besides every count below the limit,
+    the smallest larger ones are hidden until at least two are, and these sum to the limit or more. Hidden counts are ``*``.
+    """
+    sums = [F.sum(m).alias(m) for m in CASES_AND_CONTROLS]
+    rows = counts.groupingSets([[F.col("phenotype_id"), F.col("ancestry")], [F.col("phenotype_id")]], "phenotype_id", "ancestry").agg(*sums)
+
+    def shown(measure: str) -> Column:
+        # Hidden counts are always the smallest ones. A total has nothing beside it.
+        ordered = Window.partitionBy("phenotype_id", F.col("ancestry").isNull()).orderBy(measure, "ancestry")
+        smaller = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        exposed = (F.count(measure).over(smaller) < 2) | (F.sum(measure).over(smaller) < MASK_BELOW)
+        needed = (F.min(measure).over(smaller) < MASK_BELOW) & exposed
+        return F.when((F.col(measure) < MASK_BELOW) | needed, "*").otherwise(F.col(measure).cast("string")).alias(measure)
+
+    return rows.select("phenotype_id", "ancestry", *(shown(m) for m in CASES_AND_CONTROLS))
+
+
 def sex_counts(c: Classification) -> DataFrame:
     """Cases and controls per definition and sex at birth, small cells masked per cell."""
     return labelled_counts(c, "sex_at_birth").select(

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenoforge.operators import cohort, cohort_sizes, contrast, contribution, curate, matching, report, rules, timelines
-from phenoforge.plans import history
+from phenoforge.operators import cohort, cohort_sizes, contrast, contribution, curate, incidence, matching, phenome, report, rules, timelines
+from phenoforge.plans import association, history
 from phenoforge.plans.workload import Workload
 from phenoforge.schemas import CONDITION
-from phenoforge.session import scratch_path
+from phenoforge.session import cut_lineage, scratch_path, sized_lookup
 
 BOOLEAN_RULES = [
     "case.cond AND case.proc",
@@ -100,3 +100,36 @@ def covariate_balance(spark: SparkSession, location: str, components: int = 16)
     male = (F.col("sex_at_birth") == "Male").cast("double").alias("male")
     covariates = w.raw.cb_search_person.select("person_id", "age_at_consent", male).join(pca, "person_id", "left")
     return contrast.covariate_balance(w.classify_with_base(w.base, keep_evidence=True), covariates, ["age_at_consent", "male", *pcs])
+
+
+def case_incidence_by_year(spark: SparkSession, location: str) -> DataFrame:
+    """The yearly rate of first case events per 1,000 person-years of health record, for every definition."""
+    w = Workload(spark, location)
+    spans = cut_lineage(incidence.record_spans(w.curated))
+    return incidence.case_incidence_by_year(w.classify_with_base(w.base, keep_evidence=True), spans)
+
+
+def shareable_phenotype_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Cases and controls per definition and ancestry with totals, hidden so that none can be worked out."""
+    return report.shareable_counts(report.ancestry_counts(Workload(spark, location).classification))
+
+
+def phenome_wide_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Cases and controls per ancestry for every ICD category, all classified in one pass over the conditions."""
+    w = Workload(spark, location)
+    definitions, _ = sized_lookup(phenome.category_definitions(w.crosswalk))
+    c = w.classify(definitions, w.curated_conditions)
+    return report.ancestry_counts(c).select(
+        F.col("phenotype_id").alias("category"), "ancestry", F.col("ncases").alias("n_cases"), F.col("ncontrols").alias("n_controls")
+    )
+
+
+def gwas_study_files(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Phenotype and covariate files of every ancestry for association tools, and the usable sample of each phenotype.
+
+    The files are written to ``out_dir`` (a fresh folder below the checkpoint root when not given).
+    """
+    w = Workload(spark, location)
+    covariates = association.study_covariates(w.raw.cb_search_person, w.raw.ancestry_preds)
+    classified = w.classify_with_base(w.base, keep_evidence=True)
+    return association.write_study_files(spark, classified, covariates, out_dir or scratch_path(spark, "study-files"))
