@@ -19,7 +19,7 @@ from phenoforge.plans import snapshot as snapshots
 from phenoforge.plans.workload import Workload
 from phenoforge.session import scratch_path, sized_lookup
 from phenoforge.sources.raw import RawTables
-from phenoforge.streaming import feeds
+from phenoforge.streaming import feeds, visits
 from phenoforge.schemas import CONDITION, PROCEDURE
 
 
@@ -519,3 +519,16 @@ def stream_case_candidate_counts(
         root,
     ).awaitTermination()
     return feeds.case_candidate_counts(spark, root, w.definitions)
+
+
+def stream_visit_summaries(
+    spark: SparkSession, location: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Every visit with its number of records and its first and last day, assembled while both feeds stream in."""
+    root = root or scratch_path(spark, "stream-visits")
+    visits.start_visit_records(
+        _feed(spark, location, "condition_occurrence", max_files_per_trigger),
+        _feed(spark, location, "procedure_occurrence", max_files_per_trigger),
+        root,
+    ).awaitTermination()
+    return visits.visit_summaries(spark, root)

@@ -12,7 +12,8 @@ per-key state that later batches correct.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ from phenoforge.streaming.changelog import ChangeLog
 
 LATE_AFTER_DAYS = 30
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Micro-batches between compactions of a change log (see streaming.changelog).
 COMPACT_EVERY = 20
 
@@ -78,7 +82,7 @@ def read_feed(
     return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
 
 
-def unified_feed(raw: DataFrame, domain: str) -> DataFrame:
+def unified_feed(raw: DataFrame, domain: str, *more: str) -> DataFrame:
     names = EVENT_TABLES[domain]
     return raw.select(
         F.lit(domain).alias("domain"),
@@ -87,6 +91,7 @@ def unified_feed(raw: DataFrame, domain: str) -> DataFrame:
         F.col(names["concept"]).alias("concept_id"),
         F.col(names["date"]).alias("event_date"),
         F.col("etl_load_time"),
+        *more,
     )
 
 
@@ -101,10 +106,22 @@ def latest_versions(events: DataFrame) -> DataFrame:
     ).select("domain", "occurrence_id", "person_id", "concept_id", "event_date")
 
 
-def _start(df: DataFrame, root: str, handler: Callable[[DataFrame, int], None], name: str, once: bool):
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB on the executors' disks instead of in memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+
+
+def start_stream(df: DataFrame, root: str, handler: Callable[[DataFrame, int], None], name: str, once: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_checkpoint/{name}")
     writer = writer.trigger(availableNow=True) if once else writer
-    return writer.foreachBatch(handler).queryName(f"{name}_{abs(hash(root)) % 10**8}").start()
+    with state_on_disk(df.sparkSession):
+        return writer.foreachBatch(handler).queryName(f"{name}_{abs(hash(root)) % 10**8}").start()
 
 
 # Curated event tables --------------------------------------------------------------------------------
@@ -130,7 +147,7 @@ def start_curate(
         flagged = batch.join(std, "concept_id", "left").fillna(False, ["keep"])
         records.write(flagged, batch_id)
 
-    return _start(latest_versions(unified_feed(feed, domain)), root, upsert, f"curate_{domain.lower()}", once)
+    return start_stream(latest_versions(unified_feed(feed, domain)), root, upsert, f"curate_{domain.lower()}", once)
 
 
 def curated_table(spark: SparkSession, root: str, domain: str) -> DataFrame:
@@ -141,7 +158,7 @@ def curated_table(spark: SparkSession, root: str, domain: str) -> DataFrame:
 
 # Load monitoring -------------------------------------------------------------------------------------
 
-def _wall_clock_instant(col: str):
+def wall_clock_instant(col: str):
     """A zone-less load time as the instant with the same wall clock in UTC (to the second).
 
     Event-time windows and watermarks need TIMESTAMP; building it from the calendar day and time
@@ -172,14 +189,14 @@ def start_daily_load_counts(
     """
     daily = ChangeLog(spark, f"{root}/daily", ["domain", "load_date", "occurrence_id"], DAILY_SCHEMA, compact_every)
     rows = unified_feed(conditions, CONDITION).unionByName(unified_feed(procedures, PROCEDURE))
-    rows = rows.withColumn("event_time", _wall_clock_instant("etl_load_time"))
+    rows = rows.withColumn("event_time", wall_clock_instant("etl_load_time"))
     if watermark:
         rows = rows.withWatermark("event_time", watermark)
     per_record = rows.groupBy("domain", F.window("event_time", "1 day").alias("day"), "occurrence_id").agg(
         F.count(F.lit(1)).alias("n")
     )
     day = F.date_from_unix_date(F.floor(F.unix_micros("day.start") / F.lit(86_400_000_000)).cast("int"))
-    return _start(
+    return start_stream(
         per_record.select("domain", day.alias("load_date"), "occurrence_id", "n"),
         root,
         daily.write,
@@ -296,7 +313,7 @@ def start_case_candidate_counts(
         touched.unpersist()
 
     rows = unified_feed(conditions, CONDITION).unionByName(unified_feed(procedures, PROCEDURE))
-    return _start(latest_versions(rows), root, apply, "case_candidate_counts", once)
+    return start_stream(latest_versions(rows), root, apply, "case_candidate_counts", once)
 
 
 def case_candidate_counts(spark: SparkSession, root: str, definitions: DataFrame) -> DataFrame:
