@@ -9,6 +9,7 @@ Everything on the data is DataFrame expressions.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as kinds
 from re import _parser as patterns
@@ -44,6 +45,8 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 MASK = "[secret]"
+BLOCK = 128  # states that are gathered before they join the others
+CHUNK = 1024  # characters
 
 
 def trigram_query(pattern: str) -> list[frozenset[str]]:
@@ -95,6 +98,34 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame | Non
     return met.select("doc_id", "text_key", found.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(items: Column, first: Column, step: Callable[[Column, Column], Column], block: int = BLOCK) -> Column:
+    """The states after each of ``items``, starting from ``first``.
+
+    A list is copied whenever it grows. So states are gathered in blocks, and blocks in a list of their own: twice the items
+    take about twice the time.
+    """
+
+    def last(states: Column) -> Column:
+        return F.element_at(states, -1)
+
+    def fold(found: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(block))
+        return F.aggregate(
+            F.transform(starts, lambda k: F.slice(found, k, block)),
+            F.array(F.array(first)),
+            # Each block starts with the last state of the one before.
+            lambda done, part: F.concat(done, F.array(F.aggregate(part, F.array(last(last(done))), lambda states, x: F.concat(states, F.array(step(last(states), x)))))),
+            lambda done: F.flatten(F.transform(done, lambda states: F.slice(states, 2, block))),
+        )
+
+    return with_value(items, fold)
+
+
 def rule_spans(rule: Rule, order: int) -> Column:
     """All matches of a rule in ``text``, leftmost first and without overlap, as sortable spans.
 
@@ -104,15 +135,17 @@ def rule_spans(rule: Rule, order: int) -> Column:
     groups = [F.regexp_extract_all("text", F.lit(anchored), F.lit(k)) for k in (1, 2, 2 + rule.group)]
     parts = F.arrays_zip(*(g.alias(n) for g, n in zip(groups, ("gap", "hit", "value"))))
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
+    sizes = F.transform(parts, lambda p: F.struct(*(F.char_length(p[n]).alias(n) for n in ("gap", "hit", "value"))))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.char_length(part["gap"])
-        end = start + F.char_length(part["hit"])
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        long_enough = F.char_length(part["value"]) >= rule.at_least
-        return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    def place(before: Column, size: Column) -> Column:
+        start = before["end"] + size["gap"]
+        return F.struct(start.alias("start"), (start + size["hit"]).alias("end"), (size["value"] >= rule.at_least).alias("valid"))
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+    places = running(sizes, F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(False).alias("valid")), place)
+    spans = F.transform(
+        F.filter(places, lambda p: p["valid"]),
+        lambda p: F.struct(p["start"].alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), p["end"].alias("end")),
+    )
     return F.when(F.col("text").rlike(quick_test(rule)), spans).otherwise(none)
 
 
@@ -153,17 +186,35 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def mask_secrets(documents: DataFrame) -> DataFrame:
-    """The same documents and columns, with every secret replaced by ``MASK``; overlapping ones together."""
-    packed = documents.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"))
+def without_spans(text: Column, spans: Column) -> Column:
+    """``text`` with ``MASK`` in place of the sorted ``spans``, overlapping ones together.
 
-    def cut(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        between = F.substr("text", state["at"] + 1, F.greatest(F.lit(0), span["start"] - state["at"]))
-        text = F.when(fresh, F.concat(state["text"], between, F.lit(MASK))).otherwise(state["text"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("text"))
+    Finding a place in a text means counting from its beginning. So the text is first cut into chunks of equal length.
+    """
+
+    def masked(chunks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / CHUNK).cast("int")
+            around = F.slice(chunks, first + 1, F.floor(end / CHUNK).cast("int") - first + 1)
+            return F.substr(F.array_join(around, ""), start - first * CHUNK + 1, end - start)
+
+        def move(before: Column, span: Column) -> Column:
+            return F.struct(before["at"].alias("since"), span["start"].alias("start"), F.greatest(before["at"], span["end"]).alias("at"))
+
+        def join(moves: Column) -> Column:
+            kept = F.transform(F.filter(moves, lambda m: m["start"] >= m["since"]), lambda m: F.concat(between(m["since"], m["start"]), F.lit(MASK)))
+            return F.concat(F.array_join(kept, ""), between(F.element_at(moves, -1)["at"], F.char_length(text)))
+
+        return with_value(running(spans, F.struct(*(F.lit(0).alias(n) for n in ("since", "start", "at"))), move), join)
+
+    return with_value(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0)), masked)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate("secret_spans", start, cut, lambda state: F.concat(state["text"], F.substr("text", state["at"] + 1)))
-    text = F.when(F.size("secret_spans") > 0, clean).otherwise(F.col("text"))
+
+def mask_secrets(documents: DataFrame) -> DataFrame:
+    """The same documents and columns, with every secret replaced by ``MASK``; overlapping ones together.
+
+    Texts without a secret stay as they are, null and empty ones included. Rows equal in id and text are treated alike.
+    """
+    packed = documents.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"))
+    text = F.when(F.size("secret_spans") > 0, without_spans(F.col("text"), F.col("secret_spans"))).otherwise(F.col("text"))
     return scan_secrets(packed).select(*((text if c == "text" else F.col(f"document.`{c}`")).alias(c) for c in documents.columns))
