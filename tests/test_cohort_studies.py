@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from phenoforge.operators import matching, rules
+from phenoforge.operators.cohort import Classification
 from phenoforge.operators.contribution import case_seed_contribution
 from phenoforge.plans import studies
 from phenoforge.schemas import ROLES
@@ -39,6 +40,15 @@ def test_controls_of_one_dominant_stratum_spread_over_tasks(spark):
     assert base.groupBy("id_range").count().count() == 6
 
 
+def test_matching_looks_only_at_the_first_persons_of_a_stratum(spark, scratch, monkeypatch):
+    # 1 is a case, 2 has a control exclusion; 3 to 6 are its controls, the many others are not looked at.
+    had = [(1, 100, D(2010, 1, 1)), (2, 200, D(2010, 1, 1))]
+    folder = build(spark, scratch, [person(p) for p in range(1, 60)], had, definitions=[definition("A", case_cond=[100], ctrl_excl_cond=[200])])
+    monkeypatch.setattr(Classification, "dense", property(lambda self: pytest.fail("persons were expanded over all definitions")))
+    found = studies.matched_control_sets(spark, folder).collect()
+    assert sorted(map(tuple, found)) == [("A", 1, m, m + 2) for m in range(1, 5)]
+
+
 def test_overlapping_seeds_share_cases(spark):
     # 100 is above 101; 200 stands alone; 300 is a procedure; 102 brings in nobody.
     seeds = spark.createDataFrame(
