@@ -6,8 +6,10 @@ import json
 import os
 
 from phenoforge.operators.definitions import normalize_definitions, validate_definitions
+from phenoforge.operators.report import phenotype_matrix
 from phenoforge.plans import jobs
 from phenoforge.plans.snapshot import compare_with_views
+from phenoforge.plans.workload import Workload
 from tests.world import D, build, definition, person
 
 EVENTS = [(2, 100, D(2010, 1, 1)), (30, 200, D(2011, 1, 1))]
@@ -45,6 +47,14 @@ def test_matrix_table_has_a_column_per_definition_in_file_order(spark, scratch):
     assert spark.read.parquet(f"{scratch}/wide/matrix").columns == ["person_id", "Z.last", "A"]
 
 
+def test_matrix_is_written_in_order_without_shuffling_its_wide_rows(spark, scratch):
+    loc = build(spark, scratch, [person(p) for p in (30, 2, 11)], EVENTS, definitions=DEFINITIONS)
+    w = Workload(spark, loc)
+    matrix = phenotype_matrix(w.classify_with_base(w.base, keep_evidence=True))
+    assert "Exchange" not in matrix._jdf.queryExecution().executedPlan().toString()
+    assert [r.person_id for r in matrix.collect()] == [2, 11, 30]
+
+
 def test_stored_tables_are_compared_by_whole_rows_and_copies(spark, scratch):
     loc = build(spark, scratch, [person(1)], EVENTS)
     found = jobs.snapshot_round_trip(spark, loc).collect()
