@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from phenoforge.operators import report
 from phenoforge.operators.cohort import Classification
+from phenoforge.session import sized_lookup
 
 PERSON = ("FID", "IID")  # family and individual: both are the person's id
 FORMAT = {"sep": "\t", "header": True, "nullValue": "NA"}
@@ -29,13 +30,13 @@ def study_covariates(persons: DataFrame, ancestry_preds: DataFrame, components:
 
 
 def write_study_file(table: DataFrame, path: str) -> DataFrame:
-    """Write ``table`` by ascending ``person_id`` behind the two id columns, and reopen what was written.
+    """Write ``table`` in its order behind the two id columns, and reopen what was written.
 
     ``path`` becomes a folder of parts in order, each with the header, so that no single task writes all persons.
     """
     named = table.select(*(F.col("person_id").alias(c) for c in PERSON), *(F.col(quoted(c)) for c in table.columns if c != "person_id"))
-    named.orderBy("IID").write.mode("overwrite").options(**FORMAT).csv(path)
-    return table.sparkSession.read.options(**FORMAT, enforceSchema=False).schema(named.schema).csv(path)
+    named.write.mode("overwrite").options(**FORMAT).csv(path)
+    return table.sparkSession.read.options(**FORMAT, enforceSchema=False, maxColumns=len(named.columns) + 1).schema(named.schema).csv(path)
 
 
 def quoted(name: str) -> str:
@@ -45,6 +46,7 @@ def quoted(name: str) -> str:
 def usable_sample(ancestry: str, phenotypes: DataFrame, covariates: DataFrame) -> DataFrame:
     """Counts for each phenotype column: cases, controls, and labelled persons without a missing covariate."""
     complete = covariates.select("IID", reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in covariates.columns)).alias("complete"))
+    complete, _ = sized_lookup(complete)  # wide rows are not shuffled to meet it
     names = [c for c in phenotypes.columns if c not in PERSON]
     labels = F.inline(F.array(*(F.struct(F.lit(c).alias("phenotype_id"), F.col(quoted(c)).alias("status")) for c in names)))
     return phenotypes.join(complete, "IID").select("complete", labels).groupBy("phenotype_id").agg(
@@ -58,8 +60,8 @@ def write_study_files(spark: SparkSession, c: Classification, covariates: DataFr
     """Write ``<ancestry>.phenotypes.tsv`` and ``<ancestry>.covariates.tsv`` below ``out_dir`` for every ancestry.
 
     Both hold the same persons in the same order. A definition without a case or without a control in an ancestry
-    has no column there. Returns the usable sample of every column, counted from the written files. ``c`` should
-    keep its evidence, since it is read once for each ancestry.
+    has no column there. Returns the usable sample of every column, counted from the written files. ``c`` must
+    keep its evidence: it is read once for each ancestry, and gives the order of the files.
     """
     counts = report.labelled_counts(c, "ancestry").where("ncases > 0 and ncontrols > 0").select("ancestry", "phenotype_id").collect()
     ancestries = [r.ancestry for r in c.base.select("ancestry").distinct().collect()]
@@ -69,7 +71,7 @@ def write_study_files(spark: SparkSession, c: Classification, covariates: DataFr
         persons = c.persons.where(F.col("ancestry") == ancestry)
         matrix = report.phenotype_matrix(replace(c, persons=persons), c.params.where(F.col("phenotype_id").isin(ids)))
         # Every person has a covariate row, even if all its values are missing.
-        own = persons.select("person_id").join(covariates, "person_id", "left")
+        own = persons.select("person_id").join(covariates, "person_id", "left").orderBy("person_id")
         stem = f"{out_dir.rstrip('/')}/{quote(ancestry, safe='')}"
         files = write_study_file(matrix, f"{stem}.phenotypes.tsv"), write_study_file(own, f"{stem}.covariates.tsv")
         return usable_sample(ancestry, *files) if ids else None
