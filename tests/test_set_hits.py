@@ -8,8 +8,8 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 
-from phenoforge.operators import set_hits
-from phenoforge.plans import jobs
+from phenoforge.operators import contrast, set_hits
+from phenoforge.plans import jobs, studies
 from tests.world import D, build, definition, person
 
 
@@ -40,3 +40,12 @@ def test_pieces_keep_persons_whole(monkeypatch):
             days[who, number].add(day)
     found = list(zip(*(np.concatenate(c).tolist() for c in zip(*pieces, strict=True)), strict=True))
     assert found == [(*key, min(d), max(d), len(d)) for key, d in sorted(days.items())]
+
+
+def test_number_of_tasks_for_comorbidities_follows_the_pairs_with_evidence(spark, scratch, monkeypatch):
+    monkeypatch.setattr(contrast, "PAIRS_PER_TASK", 1)
+    conds = [(1, 100, D(2010, 1, 1)), (1, 200, D(2010, 1, 1)), (2, 200, D(2010, 1, 1))]
+    folder = build(spark, scratch, [person(1), person(2)], conds, definitions=[definition(f"P{k}", case_cond=[100]) for k in range(12)])
+    found = studies.case_comorbidities(spark, folder)
+    assert len([line for line in exchanges(found) if "person_id" in line and ", 13), REPARTITION_BY_NUM" in line]) == 2
+    assert {(r.phenotype_id, r.concept_id, r.n_cases_with, r.n_controls_with) for r in found.collect()} == {(f"P{k}", 200, 1, 1) for k in range(12)}
