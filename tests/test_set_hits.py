@@ -42,6 +42,14 @@ def test_pieces_keep_persons_whole(monkeypatch):
     assert found == [(*key, min(d), max(d), len(d)) for key, d in sorted(days.items())]
 
 
+def test_labelled_pairs_come_from_stored_evidence_without_a_search_per_pair(spark, scratch):
+    folder = build(spark, scratch, [person(1), person(2)], [(1, 100, D(2010, 1, 1))], definitions=[definition("P", case_cond=[100]), definition("Q", case_cond=[200], ctrl_excl_cond=[100])])
+    pairs = jobs.gwas_phenotype_covariates(spark, folder)
+    assert not [line for line in exchanges(pairs) if "person_id" in line]
+    assert "array_except" in pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.phenotype_id, r.person_id, r.status) for r in pairs.collect()} == {("P", 1, 1), ("P", 2, 0), ("Q", 2, 0)}
+
+
 def test_number_of_tasks_for_comorbidities_follows_the_pairs_with_evidence(spark, scratch, monkeypatch):
     monkeypatch.setattr(contrast, "PAIRS_PER_TASK", 1)
     conds = [(1, 100, D(2010, 1, 1)), (1, 200, D(2010, 1, 1)), (2, 200, D(2010, 1, 1))]
