@@ -14,10 +14,17 @@ from phenoforge.operators.curate import dated
 from phenoforge.session import sized_lookup
 
 
-def case_dates(curated: DataFrame, concept_sets: DataFrame) -> DataFrame:
-    """Distinct ``phenotype_id, domain, person_id, event_date`` of events in the case sets."""
+def case_dates(curated: DataFrame, concept_sets: DataFrame, as_lists: bool = False) -> DataFrame:
+    """Distinct ``phenotype_id, domain, person_id, event_date`` of events in the case sets.
+
+    With ``as_lists`` each distinct ``domain, concept_id, person_id, event_date`` is one row, with all definitions whose
+    case set it is in as the list ``phenotype_ids``.
+    """
     sets, _ = sized_lookup(concept_sets.where("role = 'case'").select("phenotype_id", "domain", "concept_id"))
     days = on_concepts(dated(curated), sets).select("domain", "person_id", "concept_id", "event_date").distinct()
+    if as_lists:
+        listed, _ = sized_lookup(sets.groupBy("domain", "concept_id").agg(F.collect_set("phenotype_id").alias("phenotype_ids")))
+        return days.join(listed, ["domain", "concept_id"])
     return days.join(sets, ["domain", "concept_id"]).select("phenotype_id", "domain", "person_id", "event_date").distinct()
 
 
@@ -32,32 +39,25 @@ def day_bin(date: Column | str, days: int) -> Column:
     return F.floor(day_number(date) / days)
 
 
-def dates_nearby(dates: DataFrame, keys: list[str], days: int) -> DataFrame:
-    """``keys, bin, nearby``: the distinct dates of each key that may lie within ``days`` of a date in the bin.
-
-    A range join then is an equality join on the bin and a look at a list of at most three bins' days.
-    """
-    near = dates.select(*keys, "event_date", F.explode(F.sequence(day_bin("event_date", days) - 1, day_bin("event_date", days) + 1)).alias("bin"))
-    return near.groupBy(*keys, "bin").agg(F.collect_set("event_date").alias("nearby"))
-
-
 def procedures_around_diagnosis(cases: DataFrame, case_days: DataFrame, procedures: DataFrame, days: int = 90) -> DataFrame:
     """Per definition and procedure: the cases that had it within ``days`` after or before a diagnosis, or on its day.
 
-    ``case_days`` are the dates of :func:`case_dates`; only conditions count as diagnoses.
+    ``case_days`` are the dates of :func:`case_dates`, best as lists; only conditions count as diagnoses. Few procedures are
+    near a diagnosis, so these are found first and only they are matched with definitions.
     """
-    diagnoses = case_days.where("domain = 'Condition'").join(cases.select("phenotype_id", "person_id"), ["phenotype_id", "person_id"])
-    nearby = dates_nearby(diagnoses, ["phenotype_id", "person_id"], days)
+    if "phenotype_ids" not in case_days.columns:
+        case_days = case_days.withColumn("phenotype_ids", F.array("phenotype_id"))
+    # The range join is an equality join on the bin: each diagnosis lies in its own and in both neighbouring bins.
+    bins = F.sequence(day_bin("event_date", days) - 1, day_bin("event_date", days) + 1)
+    diagnoses = case_days.where("domain = 'Condition'").select("person_id", F.col("event_date").alias("diagnosed"), "phenotype_ids", F.explode(bins).alias("bin"))
     had = dated(procedures).select("person_id", "concept_id", "event_date").distinct().withColumn("bin", day_bin("event_date", days))
-
-    def any_between(low: int, high: int) -> Column:
-        return F.exists("nearby", lambda d: F.datediff(F.col("event_date"), d).between(low, high))
-
-    per_case = had.join(nearby, ["person_id", "bin"]).groupBy("phenotype_id", "concept_id", "person_id").agg(
-        F.bool_or(any_between(1, days)).alias("after"), F.bool_or(any_between(-days, -1)).alias("before"), F.bool_or(any_between(0, 0)).alias("same_day")
+    near = had.join(diagnoses, ["person_id", "bin"]).withColumn("later", F.datediff("event_date", "diagnosed")).where(F.abs("later") <= days)
+    per_person = near.select("person_id", "concept_id", "later", F.explode("phenotype_ids").alias("phenotype_id")).groupBy("phenotype_id", "concept_id", "person_id").agg(
+        F.bool_or(F.col("later") > 0).alias("after"), F.bool_or(F.col("later") < 0).alias("before"), F.bool_or(F.col("later") == 0).alias("same_day")
     )
+    per_case = per_person.join(cases.select("phenotype_id", "person_id"), ["phenotype_id", "person_id"])
     counts = [F.count_if(c).alias(f"n_{c}") for c in ("after", "before", "same_day")]
-    return per_case.where("after or before or same_day").groupBy("phenotype_id", F.col("concept_id").alias("procedure_concept_id")).agg(*counts)
+    return per_case.groupBy("phenotype_id", F.col("concept_id").alias("procedure_concept_id")).agg(*counts)
 
 
 # Repeats ------------------------------------------------------------------------------------------------

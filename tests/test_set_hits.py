@@ -57,3 +57,11 @@ def test_number_of_tasks_for_comorbidities_follows_the_pairs_with_evidence(spark
     found = studies.case_comorbidities(spark, folder)
     assert len([line for line in exchanges(found) if "person_id" in line and ", 13), REPARTITION_BY_NUM" in line]) == 2
     assert {(r.phenotype_id, r.concept_id, r.n_cases_with, r.n_controls_with) for r in found.collect()} == {(f"P{k}", 200, 1, 1) for k in range(12)}
+
+
+def test_diagnoses_far_from_procedures_are_not_matched_with_definitions(spark, scratch):
+    conds = [(1, 100, D(2010, 1, 1)), (1, 100, D(2015, 1, 1))]
+    folder = build(spark, scratch, [person(1)], conds, [(1, 300, D(2010, 1, 9))], definitions=[definition(f"P{k}", case_cond=[100]) for k in range(3)])
+    found = studies.procedures_around_diagnosis(spark, folder)
+    assert not [line for line in exchanges(found) if "phenotype_id" in line and "event_date" in line]
+    assert {(r.phenotype_id, r.procedure_concept_id, r.n_after, r.n_before, r.n_same_day) for r in found.collect()} == {(f"P{k}", 300, 1, 0, 0) for k in range(3)}
